@@ -84,3 +84,26 @@ def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k) \
              .withColumn(name, F.col(name).cast("int"))
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], sums: dict[str, Column],
+                 chunks: int | None = None) -> DataFrame:
+    """Add inclusive running sums within ``keys`` by ``order`` (one column per entry of ``sums``)."""
+    r = _chunked(df, keys, order, chunks)
+    local_w = Window.partitionBy(_CHUNK, *keys).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name, col in sums.items():
+        r = r.withColumn(f"_l_{name}", F.sum(col).over(local_w))
+    totals = r.groupBy(_CHUNK, *keys).agg(*[F.sum(col).alias(f"_t_{name}") for name, col in sums.items()])
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*[F.col(c).alias(f"_o{c}") for c in [_CHUNK, *keys]],
+                          *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_c_{name}")
+                            for name in sums])
+    cond = reduce(lambda a, b: a & b,
+                  [r[_CHUNK] == carry[f"_o{_CHUNK}"]] + [r[k].eqNullSafe(carry[f"_o{k}"]) for k in keys])
+    out = r.join(carry, cond, "inner")
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_c_{name}"))
+    drop = [_CHUNK, *[f"_o{c}" for c in [_CHUNK, *keys]]]
+    drop += [f"_l_{n}" for n in sums] + [f"_c_{n}" for n in sums]
+    return out.drop(*drop)
