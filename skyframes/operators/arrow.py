@@ -37,9 +37,25 @@ class _BatchRunner:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
 
-def map_rows(df: DataFrame, fn: RowFn, schema: StructType | str) -> DataFrame:
-    """Apply a row function on executors; ``schema`` describes the output rows."""
+def spread(df: DataFrame, key: str, per_core: int = 3) -> DataFrame:
+    """Hash-spread rows over several partitions per core before CPU-heavy Python work.
+
+    File splits and adaptive coalescing size partitions by bytes; a table of
+    small frames that each take a second of pixel work would otherwise run in
+    one or two tasks. An explicit partition count is kept as given.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    return df.repartition(n, key)
+
+
+def map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, spread_by: str | None = None) -> DataFrame:
+    """Apply a row function on executors; ``schema`` describes the output rows.
+
+    ``spread_by`` names a key to spread heavy work over all cores first.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     ship_package(df.sparkSession)
+    if spread_by:
+        df = spread(df, spread_by)
     return df.mapInArrow(_BatchRunner(fn, schema), schema)

@@ -134,7 +134,7 @@ def _chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", crc)
 
 
-def encode(img: np.ndarray, level: int = 6) -> bytes:
+def encode(img: np.ndarray, level: int = 1) -> bytes:
     """PNG bytes of ``uint8[h, w]``, ``[h, w, 1]`` or ``[h, w, 3]``."""
     arr = np.asarray(img, dtype=np.uint8)
     if arr.ndim == 2:
