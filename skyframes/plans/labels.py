@@ -92,6 +92,18 @@ GROUP BY seq_id, frame_no, target_id
 HAVING count(*) > 1
 """
 
+# Whole-sequence lines that do not parse, with the reason.
+ANNOTATION_QUARANTINE_SQL = """
+SELECT file_name, line,
+       CASE WHEN trim(line) = '' THEN 'blank' WHEN len(f) NOT IN (8, 9) THEN 'field count'
+            ELSE 'not an integer' END AS reason
+FROM (SELECT file_name, line, list_transform(string_split(line, ','), lambda v: trim(v, ' ' || chr(9))) AS f
+      FROM gt_lines WHERE ends_with(file_name, 'gt_whole.txt'))
+WHERE NOT (len(f) IN (8, 9)
+           AND len(list_filter(f, lambda v: NOT coalesce(regexp_full_match(v, '[+-]?[0-9]+')
+                                                  AND TRY_CAST(v AS INTEGER) IS NOT NULL, false))) = 0)
+"""
+
 ANNOTATION_QUALITY_SUMMARY_SQL = """
 WITH l AS (SELECT file_name, line, count(*) AS n FROM gt_lines
            WHERE ends_with(file_name, 'gt_whole.txt') GROUP BY file_name, line),

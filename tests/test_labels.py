@@ -26,3 +26,26 @@ def test_matches_sql(spark, scale, name, sql):
     left = rows_of_spark(got)
     right = rows_of_duck(duck(root), sql, got.columns)
     assert same_rows(left, right), diff_rows(left, right)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quarantine_matches_sql(spark, scale):
+    root = data_root(scale)
+    got = labels.annotation_errors(spark, root)
+    left = rows_of_spark(got)
+    right = rows_of_duck(duck(root), labels.ANNOTATION_QUARANTINE_SQL, got.columns)
+    assert same_rows(left, right), diff_rows(left, right)
+
+
+def test_box_pipelines_have_no_python_stage(spark):
+    root = data_root("sf0.001")
+    for fn in (labels.vehicles_by_class, labels.labels_per_frame, labels.annotation_quality_summary,
+               labels.top_crowded_frames, labels.audit_boxes):
+        plan = fn(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
+
+
+def test_scan_reads_only_needed_columns(spark):
+    plan = labels.vehicles_by_class(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<file_name:string,line:string>" in plan
+    assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,gt_whole.txt)]" in plan
