@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframes.functions import draws
 from skyframes.functions.ids import (before_first_dot, consolidated_name, folder_and_name,
                                      last_extension, strip_last_extension)
-from skyframes.operators.ordering import rank_within
+from skyframes.operators.ordering import rank_within, running_sums
 
 SPLITS = ("train", "test", "val")
 JPG_IN_FOLDER = r"^.+/([^/]+)/([^/]+\.jpg)$"
@@ -136,20 +136,18 @@ def sequence_split(candidates: DataFrame, train_share: float, test_share: float,
     below ``train_share`` of all candidates, then to test while the test count is
     below ``test_share``. Because the walk fills train first, train is the prefix
     of sequences whose earlier total is below the train target, and test is
-    decided the same way on what follows. The window runs over one row per
-    sequence, not per frame.
+    decided the same way on what follows. The running totals are range-chunked
+    over one row per sequence; the two grand totals are single numbers.
     """
     sizes = candidates.groupBy("seq_id").agg(F.count(F.lit(1)).alias("_n")) \
         .withColumn("_u", draws.hash32(seed, "sequence", F.col("seq_id")))
-    walk = Window.orderBy("_u", "seq_id")
-    everything = Window.partitionBy()
-    sizes = sizes.withColumn("_before", F.coalesce(
-        F.sum("_n").over(walk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    sizes = sizes.withColumn("_total", F.sum("_n").over(everything))
-    sizes = sizes.withColumn("_train", F.col("_before") < F.lit(train_share) * F.col("_total"))
-    sizes = sizes.withColumn("_train_total", F.sum(F.when(F.col("_train"), F.col("_n")).otherwise(0)).over(everything))
+    walked = running_sums(sizes, [], [F.col("_u"), F.col("seq_id")], {"_upto": F.col("_n")}) \
+        .withColumn("_before", F.col("_upto") - F.col("_n"))
+    total = walked.agg(F.sum("_n")).first()[0] or 0
+    walked = walked.withColumn("_train", F.col("_before") < F.lit(train_share * total))
+    train_total = walked.filter(F.col("_train")).agg(F.sum("_n")).first()[0] or 0
     split = (F.when(F.col("_train"), F.lit("train"))
-              .when(F.col("_before") - F.col("_train_total") < F.lit(test_share) * F.col("_total"), F.lit("test"))
+              .when(F.col("_before") - F.lit(train_total) < F.lit(test_share * total), F.lit("test"))
               .otherwise(F.lit("val")))
-    per_seq = sizes.select("seq_id", split.alias("split"))
+    per_seq = walked.select("seq_id", split.alias("split"))
     return candidates.join(per_seq, "seq_id").select("frame_id", "seq_id", "split")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyframes.functions import draws
 from skyframes.functions.ids import consolidated_name, folder_and_name
 from skyframes.operators import augment, dataset
+from skyframes.operators.ordering import rank_within
 from skyframes.operators import depth as depth_ops
 from skyframes.pixels.weather import CANVAS
 from skyframes.sources import frames as frame_source
@@ -97,8 +98,8 @@ def draw_assets(frames: DataFrame, assets: DataFrame, kind: str, seed: int, id_c
     if n == 0:
         return frames.withColumn("asset_file", F.lit(None).cast("string")).limit(0)
     pick = (F.floor(draws.uniform(seed, f"{purpose}:{kind}", F.col(id_col)) * n) + 1).cast("int")
-    ranked = of_kind.select("file_name", "content", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("file_name")).alias("_no"))
+    ranked = rank_within(of_kind.select("file_name", "content"), [], [F.col("file_name")], "_no") \
+        .withColumn("_no", F.col("_no").cast("int"))
     side = F.broadcast(ranked) if n <= BROADCAST_ASSET_LIMIT else ranked
     drawn = frames.withColumn("_no", pick)
     return drawn.join(side.withColumnRenamed("content", "asset_content"), "_no").drop("_no") \

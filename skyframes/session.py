@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app: str = "skyframes",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Frames are large rows: keep Arrow batches to a few hundred rows.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
