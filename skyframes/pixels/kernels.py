@@ -33,9 +33,11 @@ def gaussian_kernel(size: int, sigma: float) -> np.ndarray:
     return k / k.sum()
 
 
-def convolve_separable(img: np.ndarray, kx: np.ndarray, ky: np.ndarray) -> np.ndarray:
+def convolve_separable(img: np.ndarray, kx: np.ndarray, ky: np.ndarray, dtype=np.float64) -> np.ndarray:
     """Separable filter with borders reflected without repeating the edge pixel."""
-    a = np.asarray(img, dtype=np.float64)
+    a = np.asarray(img, dtype=dtype)
+    kx = np.asarray(kx, dtype=dtype)
+    ky = np.asarray(ky, dtype=dtype)
     rx, ry = len(kx) // 2, len(ky) // 2
     pad = [(ry, ry), (rx, rx)] + [(0, 0)] * (a.ndim - 2)
     p = np.pad(a, pad, mode="reflect")
@@ -44,9 +46,9 @@ def convolve_separable(img: np.ndarray, kx: np.ndarray, ky: np.ndarray) -> np.nd
     return sum(ky[i] * tmp[i:i + h] for i in range(len(ky)))
 
 
-def gaussian_blur(img: np.ndarray, size: int = 7, sigma: float = 1.1) -> np.ndarray:
+def gaussian_blur(img: np.ndarray, size: int = 7, sigma: float = 1.1, dtype=np.float64) -> np.ndarray:
     k = gaussian_kernel(size, sigma)
-    return convolve_separable(img, k, k)
+    return convolve_separable(img, k, k, dtype)
 
 
 def otsu_threshold(grey_u8: np.ndarray) -> int:
@@ -94,9 +96,9 @@ def line_kernel(size: int, angle_deg: float) -> np.ndarray:
     return k / k.sum()
 
 
-def convolve2d(img: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+def convolve2d(img: np.ndarray, kernel: np.ndarray, dtype=np.float64) -> np.ndarray:
     """Correlation with a small kernel, as a sum of shifted copies over its nonzero taps."""
-    a = np.asarray(img, dtype=np.float64)
+    a = np.asarray(img, dtype=dtype)
     kh, kw = kernel.shape
     ry, rx = kh // 2, kw // 2
     pad = [(ry, kh - 1 - ry), (rx, kw - 1 - rx)] + [(0, 0)] * (a.ndim - 2)
@@ -104,7 +106,7 @@ def convolve2d(img: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     h, w = a.shape[:2]
     out = np.zeros_like(a)
     for y, x in zip(*np.nonzero(kernel)):
-        out += kernel[y, x] * p[y:y + h, x:x + w]
+        out += dtype(kernel[y, x]) * p[y:y + h, x:x + w]
     return out
 
 
@@ -125,33 +127,35 @@ def levels(img: np.ndarray, in_black: float, in_white: float, gamma: float = 1.0
 
 def noise_layer(rng: np.random.Generator, h: int, w: int, sigma: float, p: float) -> np.ndarray:
     """With probability p a pixel is clip(255 * Normal(0, sigma), 0, 255), else 0."""
-    values = 255.0 * rng.normal(scale=sigma, size=(h, w))
-    keep = rng.random((h, w)) < p
-    return np.clip(np.where(keep, values, 0.0), 0, 255).astype(np.uint8)
+    values = rng.standard_normal((h, w), dtype=np.float32) * np.float32(255.0 * sigma)
+    keep = rng.random((h, w), dtype=np.float32) < p
+    values[~keep] = 0
+    return np.clip(values, 0, 255).astype(np.uint8)
 
 
 def zoom(img: np.ndarray, r: float) -> np.ndarray:
     """Upscale by r and centre-crop back to the original size.
 
     Only the kept window is sampled: output pixel (y, x) is the upscaled
-    image's pixel (y + top, x + left), read bilinearly from the source.
+    image's pixel (y + top, x + left), read bilinearly from the source, one
+    axis at a time.
     """
     h, w = img.shape[:2]
     big_h, big_w = int(h * r), int(w * r)
     top, left = int(big_h / 2 - h / 2), int(big_w / 2 - w / 2)
-    src = img.astype(np.float64)
-    ys = np.clip((np.arange(top, top + h) + 0.5) * h / big_h - 0.5, 0, h - 1)
-    xs = np.clip((np.arange(left, left + w) + 0.5) * w / big_w - 0.5, 0, w - 1)
-    y0 = np.floor(ys).astype(int)
-    x0 = np.floor(xs).astype(int)
-    y1 = np.minimum(y0 + 1, h - 1)
-    x1 = np.minimum(x0 + 1, w - 1)
-    fy = (ys - y0)[:, None]
-    fx = (xs - x0)[None, :]
-    if src.ndim == 3:
-        fy, fx = fy[..., None], fx[..., None]
-    rows0, rows1 = src[y0], src[y1]
-    out = (rows0[:, x0] * (1 - fx) + rows0[:, x1] * fx) * (1 - fy) + (rows1[:, x0] * (1 - fx) + rows1[:, x1] * fx) * fy
+    src = img.astype(np.float32)
+
+    def axis(n_keep, start, n_big, n_src):
+        pos = np.clip((np.arange(start, start + n_keep) + 0.5) * n_src / n_big - 0.5, 0, n_src - 1)
+        lo = np.floor(pos).astype(int)
+        return lo, np.minimum(lo + 1, n_src - 1), (pos - lo).astype(np.float32)
+
+    y0, y1, fy = axis(h, top, big_h, h)
+    x0, x1, fx = axis(w, left, big_w, w)
+    ey = (-1,) + (1,) * (src.ndim - 1)
+    rows = src[y0] * (1 - fy.reshape(ey)) + src[y1] * fy.reshape(ey)
+    ex = (1, -1) + (1,) * (src.ndim - 2)
+    out = rows[:, x0] * (1 - fx.reshape(ex)) + rows[:, x1] * fx.reshape(ex)
     return np.clip(out, 0, 255).astype(np.uint8)
 
 
