@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app: str = "skyframes",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Rows here are small but costly (parsing, matching, pixels): let adaptive
+        # coalescing stop at smaller partitions so small inputs still use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         # Frames are large rows: keep Arrow batches to a few hundred rows.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     }
