@@ -6,7 +6,6 @@ import pytest
 from skyframes.functions.keys import key_to_counter
 from skyframes.operators.models import BaselineDetector, loaded
 from skyframes.pixels import png
-from skyframes.plans import frames as frame_plans
 from skyframes.plans import models
 from tests.helpers import data_root, duck, rows_of_spark
 
@@ -84,14 +83,18 @@ def test_style_transfer_sizes_and_draws(spark):
         assert png.decode(r["content"]).shape[:2] == (r["height"], r["width"]) and r["width"] == 640
 
 
-def test_publish_numbers_by_name(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_publish_numbers_decodable_frames_by_name(spark, scale):
+    root = data_root(scale)
     records = models.publish_sequences_to_feed(spark, root)
-    got = records.select("seq_id", "file_name", key_to_counter(records["key"]).alias("k")).collect()
-    numbered = {(r["seq_id"], r["file_name"]): r["k"] for r in frame_plans.number_frames(spark, root).collect()}
-    assert got
-    for r in got:
-        assert numbered[(r["seq_id"], r["file_name"])] == r["k"]
+    got = sorted((r["seq_id"], r["k"], r["file_name"]) for r in records.select(
+        "seq_id", "file_name", key_to_counter(records["key"]).alias("k")).collect())
+    want = []
+    for seq in sorted({p.split("/")[1] for p in _decodable(root) if p.endswith(".jpg")}):
+        names = sorted((p.split("/")[-1] for p in _decodable(root) if p.split("/")[1] == seq and p.endswith(".jpg")),
+                       key=lambda n: n.encode())
+        want += [(seq, k, n) for k, n in enumerate(names, 1)]
+    assert got == want
 
 
 def test_annotate_frames_keeps_size(spark):

@@ -116,8 +116,9 @@ def test_regions_on_made_up_masks():
         assert sorted(got) == sorted(brute_regions(m))
 
 
-def test_style_distance_matches_definition(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_style_distance_matches_definition(spark, scale):
+    root = data_root(scale)
     frames = _frames(root)
     firsts = {}
     for fid, (seq, no, _rgb) in frames.items():
