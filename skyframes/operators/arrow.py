@@ -8,6 +8,7 @@ collected to the driver.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ class _BatchRunner:
         self.schema_json = schema.json()
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = StructType.fromJson(__import__("json").loads(self.schema_json))
+        schema = StructType.fromJson(json.loads(self.schema_json))
         arrow_schema = to_arrow_schema(schema)
         for batch in batches:
             out: list[dict] = []
