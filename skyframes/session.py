@@ -34,7 +34,9 @@ def build_session(master: str | None = None, app: str = "skyframes",
         # Rows here are small but costly (parsing, matching, pixels): let adaptive
         # coalescing stop at smaller partitions so small inputs still use every core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
-        # Frames are large rows: keep Arrow batches to a few hundred rows.
+        # Frames are large rows (a 1024x540 frame is about 1 MB encoded): keep Parquet
+        # reader and Arrow batches to a few hundred rows so a batch stays in memory.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     }
     if shuffle_partitions:
