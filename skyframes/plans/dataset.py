@@ -178,3 +178,63 @@ def prepare_training_set(spark: SparkSession, root: str, train_n: int = DEFAULT_
     per_frame = label_plans.frame_labels(spark, root)
     joined = per_frame.join(parts["assignment"], "frame_id")
     return joined.select("frame_id", "split", F.inline("boxes"))
+
+
+def near_train(assigned: DataFrame, window: int) -> DataFrame:
+    """Per (seq_id, split) of test and val frames: how many have a train frame within ``window`` frames.
+
+    Train frames are widened to the 2 * window + 1 frame numbers around them (a
+    bounded explode), then matched on (seq_id, frame_no) with an equi-join, so
+    no pairs within a sequence are formed.
+    """
+    frames_ = assigned.withColumn("frame_no", F.substring_index("frame_id", "_", -1).cast("int"))
+    reach = frames_.filter(F.col("split") == "train").select(
+        "seq_id", F.explode(F.sequence(F.col("frame_no") - window, F.col("frame_no") + window)).alias("frame_no")) \
+        .distinct().withColumn("_near", F.lit(True))
+    held = frames_.filter(F.col("split") != "train")
+    marked = held.join(reach, ["seq_id", "frame_no"], "left")
+    return marked.groupBy("seq_id", "split").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.count(F.when(F.col("_near"), 1)).alias("n_near_train")) \
+        .withColumn("share_near_train", F.col("n_near_train") / F.col("n_frames"))
+
+
+def split_leakage_report(spark: SparkSession, root: str, window: int = 5, train_share: float = 0.75,
+                         test_share: float = 0.125, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much a per-frame split leaks: test and val frames with a train frame a few frames away.
+
+    The exact-count split is cut at the given shares of the candidates (the
+    counts are rounded down), the way the per-frame shuffle assigns frames.
+    """
+    cands = candidates(spark, root)
+    n = cands.count()
+    train_n, test_n = int(train_share * n), int(test_share * n)
+    assigned = dataset.exact_split(cands, train_n, test_n, seed).join(cands, "frame_id")
+    return near_train(assigned, window)
+
+
+def split_leakage_sql(window: int = 5, train_share: float = 0.75, test_share: float = 0.125,
+                      seed: int = DEFAULT_SEED) -> str:
+    """DuckDB statement of the leakage report over the same candidates and split."""
+    return f"""
+WITH c AS ({CANDIDATES_SQL}),
+n AS (SELECT count(*) AS n FROM c),
+r AS (SELECT c.frame_id, c.seq_id, CAST(split_part(c.frame_id, '_', 2) AS INTEGER) AS frame_no,
+             row_number() OVER (ORDER BY ('0x' || substr(md5('{seed}:split:' || c.frame_id), 1, 8))::BIGINT,
+                                c.frame_id) AS k
+      FROM c),
+s AS (SELECT r.*, CASE WHEN k <= floor({train_share} * n.n) THEN 'train'
+                       WHEN k <= floor({train_share} * n.n) + floor({test_share} * n.n) THEN 'test'
+                       ELSE 'val' END AS split
+      FROM r, n)
+SELECT h.seq_id, h.split, count(*) AS n_frames,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s t WHERE t.split = 'train' AND t.seq_id = h.seq_id
+                                      AND abs(t.frame_no - h.frame_no) <= {window})) AS n_near_train,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s t WHERE t.split = 'train' AND t.seq_id = h.seq_id
+                                      AND abs(t.frame_no - h.frame_no) <= {window})) / count(*) AS share_near_train
+FROM s h WHERE h.split <> 'train'
+GROUP BY h.seq_id, h.split
+"""
+
+
+SPLIT_LEAKAGE_REPORT_SQL = split_leakage_sql()

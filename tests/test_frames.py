@@ -60,3 +60,15 @@ def test_sequence_split_keeps_sequences_whole(spark):
     for _fid, seq, split in rows:
         assert seen.setdefault(seq, split) == split
     assert len({r[0] for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("window", [0, 1, 5])
+def test_split_leakage_matches_sql(spark, scale, window):
+    root = data_root(scale)
+    got = dataset.split_leakage_report(spark, root, window=window, seed=4)
+    left = rows_of_spark(got)
+    right = rows_of_duck(duck(root), dataset.split_leakage_sql(window=window, seed=4), got.columns)
+    assert same_rows(left, right), diff_rows(left, right)
+    if window == 0:
+        assert all(r[3] == 0 for r in left)
