@@ -21,6 +21,11 @@ from skyframes.session import ship_package
 RowFn = Callable[[dict], Iterable[dict]]
 
 
+# Output rows are handed back to the JVM in batches of at most this many rows, so a
+# batch of large output images never sits whole in the Python worker.
+OUTPUT_BATCH_ROWS = 64
+
+
 class _BatchRunner:
     """Picklable batch function: applies ``fn`` to each row of each batch."""
 
@@ -31,10 +36,14 @@ class _BatchRunner:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = StructType.fromJson(json.loads(self.schema_json))
         arrow_schema = to_arrow_schema(schema)
+        out: list[dict] = []
         for batch in batches:
-            out: list[dict] = []
             for row in batch.to_pylist():
                 out.extend(self.fn(row))
+                if len(out) >= OUTPUT_BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                    out = []
+        if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
 

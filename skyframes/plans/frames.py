@@ -50,6 +50,25 @@ def catalogue(spark: SparkSession, root: str) -> DataFrame:
     return frame_source.read_frames(_files(spark, root))
 
 
+CATALOGUE_DDL = ("frame_id string, seq_id string, frame_no int, file_name string, path string, "
+                 "decoded boolean, height int, width int")
+
+
+def build_frame_catalogue(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Decode every frame once and store the catalogue as a Parquet table at ``output``.
+
+    Later jobs can read the stored catalogue (``read_frame_catalogue``) instead
+    of decoding all frames again; the written table also cuts the lineage back
+    to the frame bytes.
+    """
+    catalogue(spark, root).write.mode("errorifexists").parquet(output)
+    return read_frame_catalogue(spark, output)
+
+
+def read_frame_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CATALOGUE_DDL).parquet(path)
+
+
 def read_frames(spark: SparkSession, root: str) -> DataFrame:
     return catalogue(spark, root).select("frame_id", "seq_id", "frame_no", "file_name",
                                          "decoded", "height", "width")
