@@ -117,3 +117,14 @@ def test_fog_lies_between_pixel_and_colour(seed, vis, colour):
     lo = np.minimum(rgb.astype(int), colour) - 1
     hi = np.maximum(rgb.astype(int), colour) + 1
     assert np.all((out >= lo) & (out <= hi))
+
+
+@settings(max_examples=30, deadline=None)
+@given(h=st.integers(1, 12), w=st.integers(1, 12), oh=st.integers(1, 40), ow=st.integers(1, 40),
+       value=st.floats(0, 255))
+def test_resamplers_keep_constant_images(h, w, oh, ow, value):
+    from skyframes.pixels.resize import resize_bicubic, resize_bilinear
+
+    img = np.full((h, w), value)
+    assert np.allclose(resize_bicubic(img, oh, ow), value, atol=1e-3)
+    assert np.allclose(resize_bilinear(img, oh, ow), value, atol=1e-3)
