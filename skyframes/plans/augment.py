@@ -119,6 +119,7 @@ def classified_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_illumination(spark: SparkSession, root: str) -> DataFrame:
+    """Luma-histogram shares and light class (0 night, 1 dusk, 2 day, 3 bright) of each decodable frame."""
     return classified_frames(spark, root).select("frame_id", "share0", "share1", "share2", "share3",
                                                  "illumination")
 

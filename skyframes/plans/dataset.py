@@ -153,11 +153,13 @@ def split_dataset(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN,
 
 def split_dataset_job(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN, test_n: int = DEFAULT_TEST,
                       seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+    """Frames with a label and an image, cut into train, test and val by exact counts."""
     return split_dataset(spark, root, train_n, test_n, seed, output)["assignment"]
 
 
 def split_counts(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN, test_n: int = DEFAULT_TEST,
                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Frames per split of the exact-count split, with empty splits as zero rows."""
     return split_dataset(spark, root, train_n, test_n, seed)["counts"]
 
 

@@ -70,6 +70,7 @@ def read_frame_catalogue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue of frame files: sequence, frame number, id, and decoded size (null when undecodable)."""
     return catalogue(spark, root).select("frame_id", "seq_id", "frame_no", "file_name",
                                          "decoded", "height", "width")
 
@@ -118,6 +119,7 @@ def organise_images(files: DataFrame, output: str | None = None) -> dict[str, Da
 
 
 def organise_images_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Flat frame names per file (and the copied files when ``output`` is given)."""
     return organise_images(_files(spark, root), output)["files"]
 
 

@@ -154,6 +154,7 @@ def annotation_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid boxes as normalized centre-size labels on the 1024 x 540 frame (no filtering, no clipping)."""
     return boxes.normalize_boxes(annotations(spark, root))
 
 
@@ -163,6 +164,7 @@ def audit_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_oversize_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid boxes without the giant ones (wider than W/6 and taller than H/6)."""
     return kept_boxes(spark, root)
 
 
@@ -172,10 +174,12 @@ def frame_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labels_per_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Each frame's surviving normalized boxes, sorted, duplicates kept."""
     return frame_labels(spark, root)
 
 
 def label_file_text(spark: SparkSession, root: str) -> DataFrame:
+    """Content of each frame's label file: one ``class xc yc w h`` line per box."""
     return boxes.label_file_text(frame_labels(spark, root))
 
 
@@ -185,18 +189,22 @@ def vehicles_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_crowded_frames(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` frames with the most usable vehicles in each sequence."""
     return boxes.crowded_frames(kept_boxes(spark, root), k)
 
 
 def box_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of box area per class, for anchor sizes."""
     return boxes.box_size_quantiles(kept_boxes(spark, root))
 
 
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tracked vehicles per sequence, with exact valid line counts."""
     return boxes.approx_distinct_targets(annotations(spark, root))
 
 
 def duplicate_annotation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation keys (sequence, frame, target) seen more than once, with distinct contents."""
     return boxes.duplicate_keys(annotations(spark, root))
 
 
@@ -224,6 +232,7 @@ def quality_summary(lines: DataFrame) -> DataFrame:
 
 
 def annotation_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per whole-sequence file by outcome: invalid, dropped, flagged, repeated, unknown class."""
     return quality_summary(_gt_lines(spark, root))
 
 
