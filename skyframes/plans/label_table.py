@@ -1,16 +1,21 @@
 """A stored label table that is refreshed incrementally when annotation files change.
 
-The table is Parquet partitioned by ``seq_id``. A merge recomputes the labels of
-every sequence touched by a changed whole-sequence file and overwrites exactly
-those partitions (dynamic partition overwrite); other sequences are not
-rewritten. Each rewritten partition also holds one marker row with a null
-frame_id, so a sequence whose boxes all disappeared still replaces its old
-partition. Readers drop the markers. Running the same merge twice gives the
-same table, and the result equals a full rebuild from the new annotations.
+The table is a folder of versions, ``<table>/v=<n>/seq_id=<seq>/``. The first
+build writes every sequence as version 0; each merge recomputes the labels of
+the sequences touched by changed whole-sequence files and writes only those as
+the next version. Nothing is ever deleted or rewritten in place: a reader takes,
+for each sequence, its rows from the newest committed version that holds it (a
+version counts once Spark has written its ``_SUCCESS`` marker). Each written
+sequence also gets one marker row with a null frame_id, so a sequence whose
+boxes all disappeared still shadows its older rows; readers drop the markers.
+Running the same merge twice gives the same current table, and the result
+equals a full rebuild from the new annotations.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,40 +35,75 @@ def changed_files(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     return diff.select("file_name").distinct()
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _versions(spark: SparkSession, table: str) -> tuple[list[int], list[int]]:
+    """(all version numbers present, committed version numbers) under ``table``."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return [], []
+    present, committed = [], []
+    for status in fs.listStatus(root):
+        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
+        if m and status.isDirectory():
+            n = int(m.group(1))
+            present.append(n)
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                committed.append(n)
+    return sorted(present), sorted(committed)
+
+
 def _labels_with_seq(lines: DataFrame) -> DataFrame:
     labels = organise_labels(lines)["labels"]
     return labels.withColumn("seq_id", F.substring("frame_id", 1, 5))
 
 
-def _write(rows: DataFrame, table: str) -> None:
-    rows.select("frame_id", "n_boxes", "boxes", "seq_id").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("seq_id").parquet(table)
-
-
 def _with_markers(labels: DataFrame, seqs: DataFrame) -> DataFrame:
     markers = seqs.select(F.lit(None).cast("string").alias("frame_id"), F.lit(None).cast("int").alias("n_boxes"),
                           F.lit(None).cast(boxes.BOX_STRUCT).alias("boxes"), "seq_id")
     return labels.select("frame_id", "n_boxes", "boxes", "seq_id").unionByName(markers)
 
 
-def build_label_table(lines: DataFrame, table: str) -> None:
-    """Write the labels of every sequence (first version of the table)."""
-    labels = _labels_with_seq(lines)
-    seqs = lines.filter(F.col("file_name").endswith(WHOLE_SUFFIX)) \
-        .select(F.substring("file_name", 1, 5).alias("seq_id")).distinct()
-    _write(_with_markers(labels, seqs), table)
+def _write_version(spark: SparkSession, rows: DataFrame, table: str) -> int:
+    present, _committed = _versions(spark, table)
+    version = (max(present) + 1) if present else 0
+    rows.select("frame_id", "n_boxes", "boxes", "seq_id").write.mode("errorifexists") \
+        .partitionBy("seq_id").parquet(f"{table.rstrip('/')}/v={version}")
+    return version
 
 
-def merge_labels(new_lines: DataFrame, changed: DataFrame, table: str) -> None:
-    """Replace the labels of the sequences touched by ``changed`` files with those of ``new_lines``."""
-    seqs = changed.filter(F.col("file_name").endswith(WHOLE_SUFFIX)) \
+def _whole_file_sequences(files: DataFrame) -> DataFrame:
+    return files.filter(F.col("file_name").endswith(WHOLE_SUFFIX)) \
         .select(F.substring("file_name", 1, 5).alias("seq_id")).distinct()
+
+
+def build_label_table(lines: DataFrame, table: str) -> int:
+    """Write the labels of every sequence as the table's first version; returns its number."""
+    seqs = _whole_file_sequences(lines.select("file_name"))
+    return _write_version(lines.sparkSession, _with_markers(_labels_with_seq(lines), seqs), table)
+
+
+def merge_labels(new_lines: DataFrame, changed: DataFrame, table: str) -> int:
+    """Write a new version holding the sequences touched by ``changed`` files, from ``new_lines``."""
+    seqs = _whole_file_sequences(changed)
     touched = new_lines.withColumn("seq_id", F.substring("file_name", 1, 5)) \
         .join(seqs, "seq_id", "left_semi").drop("seq_id")
-    _write(_with_markers(_labels_with_seq(touched), seqs), table)
+    return _write_version(new_lines.sparkSession, _with_markers(_labels_with_seq(touched), seqs), table)
 
 
 def read_label_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current labels: one row per frame with at least one box."""
-    return spark.read.schema(LABEL_TABLE_DDL).parquet(table).filter(F.col("frame_id").isNotNull()) \
-        .select("frame_id", "n_boxes", "boxes")
+    """Current labels: per sequence the newest committed version, one row per frame with a box."""
+    _present, committed = _versions(spark, table)
+    if not committed:
+        return spark.createDataFrame([], "frame_id string, n_boxes int, boxes " + boxes.BOX_STRUCT)
+    base = table.rstrip("/")
+    rows = spark.read.option("basePath", base).schema(LABEL_TABLE_DDL + ", v int") \
+        .parquet(*[f"{base}/v={n}" for n in committed])
+    newest = rows.groupBy("seq_id").agg(F.max("v").alias("_newest"))
+    current = rows.join(newest, "seq_id") \
+        .filter(F.col("v") == F.col("_newest"))
+    return current.filter(F.col("frame_id").isNotNull()).select("frame_id", "n_boxes", "boxes")

@@ -9,6 +9,8 @@ tables registered as views, and the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,7 +245,7 @@ def organise_labels(lines: DataFrame, output: str | None = None) -> dict[str, Da
     ``warnings`` (coordinates above 1, before dropping). With ``output``, writes
     one ``<frame_id>.txt`` per frame into ``output/labels`` (replacing older
     files of the same name, so a rerun never appends) and both reports as
-    Parquet under ``output/reports``.
+    Parquet under a new ``output/reports/run=<id>`` folder per run.
     """
     ann = _read_annotations(lines)
     result = {
@@ -256,8 +258,9 @@ def organise_labels(lines: DataFrame, output: str | None = None) -> dict[str, Da
         texts = boxes.label_file_text(result["labels"])
         write_named_files(texts.select(F.col("file_name").alias("name"),
                                        F.encode("text", "UTF-8").alias("content")), f"{out}/labels")
-        result["quarantine"].write.mode("overwrite").parquet(f"{out}/reports/quarantine")
-        result["warnings"].write.mode("overwrite").parquet(f"{out}/reports/warnings")
+        run = uuid.uuid4().hex
+        result["quarantine"].write.mode("errorifexists").parquet(f"{out}/reports/run={run}/quarantine")
+        result["warnings"].write.mode("errorifexists").parquet(f"{out}/reports/run={run}/warnings")
     return result
 
 

@@ -33,7 +33,8 @@ def test_label_files_are_replaced_on_rerun(spark, tmp_path):
         assert len(got) == len(boxes)
         for g, b in zip(got, boxes):
             assert g[0] == b[0] and all(abs(x - y) <= 1e-12 * max(1, abs(y)) for x, y in zip(g[1:], b[1:]))
-    assert os.path.isdir(os.path.join(out, "reports", "quarantine"))
+    runs = os.listdir(os.path.join(out, "reports"))
+    assert len(runs) == 2 and all(os.path.isdir(os.path.join(out, "reports", r, "quarantine")) for r in runs)
 
 
 def test_split_layout(spark, tmp_path):
