@@ -1,5 +1,7 @@
 """Model jobs with the classical baseline models: shapes, names and laws."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -102,3 +104,36 @@ def test_annotate_frames_keeps_size(spark):
     assert rows
     for r in rows[:10]:
         assert png.decode(r["content"]).shape[:2] == (r["height"], r["width"])
+
+
+def test_onnx_disparity_model_runs_on_executors(spark):
+    """An exported network (onnxruntime's sample element-wise product) used as a disparity model."""
+    import onnxruntime
+    from onnxruntime import datasets
+
+    from skyframes.operators.models import OnnxModel
+
+    path = os.path.join(os.path.dirname(datasets.__file__), "mul_1.onnx")
+
+    def pool(rgb):
+        h, w = rgb.shape[:2]
+        grey = rgb.astype(np.float32).mean(axis=2)
+        cells = [[grey[r * h // 3:(r + 1) * h // 3, c * w // 2:(c + 1) * w // 2].mean() for c in range(2)]
+                 for r in range(3)]
+        return {"X": np.array(cells, dtype=np.float32) / 255.0}
+
+    def as_map(outputs, rgb):
+        return outputs[0]
+
+    spec = OnnxModel(path, pool, as_map)
+    root = data_root("sf0.001")
+    rows = {r["depth_key"]: r for r in models.depth_estimation_job(spark, root, spec=spec).collect()}
+    session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
+    from skyframes.pixels.resize import resize_bicubic
+    for path_, img in list(_decodable(root).items())[:10]:
+        seq, name = path_.split("/")[-2:]
+        fid = f"{seq}_{int(name[3:-4]):06d}"
+        rgb = png.to_rgb(img)
+        d = resize_bicubic(session.run(None, pool(rgb))[0].astype(np.float64), *rgb.shape[:2]).astype(np.float64)
+        want = 0.54 * 721.09 / (np.maximum(d, 0) + 0.001)
+        assert np.allclose(np.array(rows[fid]["depth"]), want.reshape(-1), rtol=1e-5)
