@@ -8,6 +8,12 @@ ordered quantity inside each chunk, and add the contribution of the earlier
 chunks of the same group from a small per-chunk summary table. The summary has
 one row per (chunk, group) pair; adaptive execution broadcasts it when its
 measured size is small and falls back to a shuffle join otherwise.
+
+Both uses of the chunked rows (the per-chunk work and the summary) come from the
+same range exchange: Spark plans it once and reuses it within the query, so the
+chunk bounds are sampled once. A lost executor re-runs map tasks against those
+same bounds, and the order inside a chunk is a total order, so retries give the
+same numbers.
 """
 
 from __future__ import annotations

@@ -72,3 +72,19 @@ def test_split_leakage_matches_sql(spark, scale, window):
     assert same_rows(left, right), diff_rows(left, right)
     if window == 0:
         assert all(r[3] == 0 for r in left)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ranked_queries_share_one_range_exchange(spark, adaptive):
+    from skyframes.plans import feeds
+
+    root = data_root("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        for df in (dataset.split_dataset_job(spark, root, 50, 10, 1), frames.number_frames(spark, root),
+                   feeds.decode_feed_keys(spark, root)):
+            df.collect()
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "ReusedExchange" in plan and "rangepartitioning" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
