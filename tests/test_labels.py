@@ -49,3 +49,10 @@ def test_scan_reads_only_needed_columns(spark):
     plan = labels.vehicles_by_class(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
     assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,gt_whole.txt)]" in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    df = labels.top_crowded_frames(spark, data_root("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
