@@ -8,35 +8,42 @@ carry whole-sequence boxes; ``*_gt.txt`` and ``*_gt_ignore.txt`` are other views
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WHOLE_SUFFIX = "gt_whole.txt"
 INT_PATTERN = r"^[+-]?[0-9]+$"
+# A line of 8 or 9 comma-separated integers, each optionally signed and padded with spaces or tabs.
+LINE_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*(,[ \t]*[+-]?[0-9]+[ \t]*){7,8}$"
 
 ANNOTATION_COLUMNS = ["seq_id", "frame_no", "target_id", "x", "y", "w", "h", "category"]
 
 
 def parse_annotation_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, ``valid``, ``reason`` and the typed columns to each line.
+    """Add ``valid``, ``reason`` and the typed columns to each line.
 
     Fields are split on commas and stripped of spaces and tabs. A line is valid
-    with 8 or 9 fields that are all base-10 integers that fit an INT.
+    with 8 or 9 fields that are all base-10 integers that fit an INT. The shape
+    is checked with one regular expression over the line and each field with a
+    cast, all plain (code-generated) expressions.
     """
-    fields = F.expr(r"transform(split(line, ','), f -> trim(BOTH ' \t' FROM f))")
-    n = F.size("_fields")
-    all_int = F.forall("_fields", lambda f: f.rlike(INT_PATTERN) & f.try_cast("int").isNotNull())
+    parts = F.split("line", ",")
+    n = F.size(parts)
+    ints = [F.trim(F.get(parts, i), F.lit(" \t")).try_cast("int") for i in range(9)]
+    shaped = F.col("line").rlike(LINE_PATTERN)
+    fits = reduce(lambda a, b: a & b, [c.isNotNull() for c in ints[:8]]) & ((n == 8) | ints[8].isNotNull())
     good_count = n.isin(8, 9)
-    parsed = lines.withColumn("_fields", fields)
-    parsed = parsed.withColumn("valid", good_count & all_int)
-    parsed = parsed.withColumn(
+    valid = good_count & shaped & fits
+    parsed = lines.withColumn("valid", valid).withColumn(
         "reason",
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
          .when(~good_count, F.lit("field count"))
-         .when(~all_int, F.lit("not an integer")))
+         .when(~(shaped & fits), F.lit("not an integer")))
 
     def field(i):
-        return F.when(F.col("valid"), F.get("_fields", i).try_cast("int"))
+        return F.when(F.col("valid"), ints[i])
 
     return parsed.select(
         "*",
@@ -47,8 +54,8 @@ def parse_annotation_lines(lines: DataFrame) -> DataFrame:
         field(3).alias("y"),
         field(4).alias("w"),
         field(5).alias("h"),
-        F.when(F.col("valid"), F.element_at("_fields", -1).try_cast("int")).alias("category"),
-    ).drop("_fields")
+        F.when(F.col("valid"), F.when(n == 9, ints[8]).otherwise(ints[7])).alias("category"),
+    )
 
 
 def whole_sequence_lines(gt_lines: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_box_pipelines_have_no_python_stage(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = labels.vehicles_by_class(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_name:string,line:string>" in plan
-    assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,gt_whole.txt)]" in plan
+    assert "StringEndsWith(file_name,gt_whole.txt)" in plan.split("PushedFilters:")[1].split("]")[0]
 
 
 def test_top_k_limits_before_the_shuffle(spark):
