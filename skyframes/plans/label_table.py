@@ -107,3 +107,34 @@ def read_label_table(spark: SparkSession, table: str) -> DataFrame:
     current = rows.join(newest, "seq_id") \
         .filter(F.col("v") == F.col("_newest"))
     return current.filter(F.col("frame_id").isNotNull()).select("frame_id", "n_boxes", "boxes")
+
+
+def label_drift(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Per sequence, what changed in the usable labels between two versions of the annotation files.
+
+    Boxes are compared as multisets of (frame, class, normalized box): a box
+    present more often in the new version counts as added, less often as
+    removed. Frames are counted as added or removed when they gain their first or
+    lose their last box, and as changed when their box multiset differs. Both
+    sides are counted per distinct box first, so repeated lines never gather in
+    one task. Only sequences with a difference get a row.
+    """
+    def boxes_of(lines: DataFrame, name: str) -> DataFrame:
+        labels = organise_labels(lines)["labels"].select("frame_id", F.inline("boxes"))
+        return labels.groupBy("frame_id", "class_id", "xc", "yc", "wn", "hn").agg(F.count(F.lit(1)).alias(name))
+
+    keys = ["frame_id", "class_id", "xc", "yc", "wn", "hn"]
+    both = boxes_of(old_lines, "n_old").join(boxes_of(new_lines, "n_new"), keys, "full") \
+        .fillna({"n_old": 0, "n_new": 0})
+    per_frame = both.groupBy("frame_id").agg(
+        F.sum(F.greatest(F.col("n_new") - F.col("n_old"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("n_old") - F.col("n_new"), F.lit(0))).alias("removed"),
+        F.sum("n_old").alias("old_total"), F.sum("n_new").alias("new_total"))
+    changed = per_frame.filter((F.col("added") > 0) | (F.col("removed") > 0)) \
+        .withColumn("seq_id", F.substring("frame_id", 1, 5))
+    return changed.groupBy("seq_id").agg(
+        F.count(F.lit(1)).alias("n_frames_changed"),
+        F.count(F.when(F.col("old_total") == 0, 1)).alias("n_frames_added"),
+        F.count(F.when(F.col("new_total") == 0, 1)).alias("n_frames_removed"),
+        F.sum("added").alias("n_boxes_added"),
+        F.sum("removed").alias("n_boxes_removed"))

@@ -132,3 +132,16 @@ def test_training_log_lines(spark):
     got = {r["epoch"]: r["train_box_loss"] for r in read_training_log(df).collect()}
     assert got == {1: 1.0, 2: 0.7}
     assert [r["line_no"] for r in log_quarantine(df).collect()] == [6]
+
+
+def test_label_drift_on_two_small_versions(spark):
+    from skyframes.plans.label_table import label_drift
+
+    # Two made-up versions of one sequence's annotations.
+    old = [("M0001_gt_whole.txt", "1,1,10,10,20,20,1,1"), ("M0001_gt_whole.txt", "1,2,50,50,20,20,1,1"),
+           ("M0001_gt_whole.txt", "2,1,10,10,20,20,1,2"), ("M0002_gt_whole.txt", "1,1,5,5,5,5,1,1")]
+    new = [("M0001_gt_whole.txt", "1,1,10,10,20,20,1,1"), ("M0001_gt_whole.txt", "1,1,10,10,20,20,1,1"),
+           ("M0001_gt_whole.txt", "3,1,10,10,20,20,1,3"), ("M0002_gt_whole.txt", "1,1,5,5,5,5,1,1")]
+    got = [tuple(r) for r in label_drift(_lines(spark, old), _lines(spark, new)).collect()]
+    # Frame 1 gains a copy and loses a box; frame 2 disappears; frame 3 appears.
+    assert got == [("M0001", 3, 1, 1, 2, 2)]
