@@ -128,3 +128,55 @@ def test_resamplers_keep_constant_images(h, w, oh, ow, value):
     img = np.full((h, w), value)
     assert np.allclose(resize_bicubic(img, oh, ow), value, atol=1e-3)
     assert np.allclose(resize_bilinear(img, oh, ow), value, atol=1e-3)
+
+
+boxes_strategy = st.lists(
+    st.tuples(st.sampled_from(["f1", "f2"]), st.integers(0, 2), st.floats(0.0, 1.0),
+              st.integers(0, 40), st.integers(0, 40), st.integers(1, 15), st.integers(1, 15)),
+    min_size=1, max_size=25)
+
+
+@SPARK_SETTINGS
+@given(rows=boxes_strategy, iou_t=st.sampled_from([0.3, 0.45, 0.7]))
+def test_suppression_laws(spark, rows, iou_t):
+    from skyframes.operators.evaluation import suppress_overlaps
+
+    # Made-up detections for the test.
+    data = [("m", f, c, s, float(x), float(y), float(x + w), float(y + h)) for f, c, s, x, y, w, h in rows]
+    df = spark.createDataFrame(data, "model string, frame_id string, class_id int, score double, "
+                                     "x1 double, y1 double, x2 double, y2 double")
+    kept = suppress_overlaps(df, iou=iou_t, min_score=0.25).collect()
+
+    def iou(a, b):
+        iw = max(min(a["x2"], b["x2"]) - max(a["x1"], b["x1"]), 0)
+        ih = max(min(a["y2"], b["y2"]) - max(a["y1"], b["y1"]), 0)
+        u = (a["x2"] - a["x1"]) * (a["y2"] - a["y1"]) + (b["x2"] - b["x1"]) * (b["y2"] - b["y1"]) - iw * ih
+        return iw * ih / u if u > 0 else 0
+
+    groups = {}
+    for k in kept:
+        groups.setdefault((k["frame_id"], k["class_id"]), []).append(k)
+    for (frame, cls), ks in groups.items():
+        for i in range(len(ks)):
+            for j in range(i + 1, len(ks)):
+                assert iou(ks[i], ks[j]) <= iou_t
+        candidates = [d for d in data if d[1] == frame and d[2] == cls and d[3] >= 0.25]
+        top = max(candidates, key=lambda d: (d[3], -d[4], -d[5], -d[6], -d[7]))
+        assert any(k["score"] == top[3] and k["x1"] == top[4] and k["y1"] == top[5] for k in ks)
+    eligible = {(d[1], d[2]) for d in data if d[3] >= 0.25}
+    assert set(groups) == eligible
+
+
+@SPARK_SETTINGS
+@given(sizes=st.lists(st.integers(1, 40), min_size=1, max_size=12), seed=st.integers(0, 50))
+def test_sequence_split_laws(spark, sizes, seed):
+    frames_ = [(f"S{i:04d}_{k:06d}", f"S{i:04d}") for i, n in enumerate(sizes) for k in range(n)]
+    df = spark.createDataFrame(frames_, "frame_id string, seq_id string")
+    got = dataset.sequence_split(df, 0.75, 0.125, seed).collect()
+    assert sorted(r["frame_id"] for r in got) == sorted(f for f, _s in frames_)
+    per_seq = {}
+    for r in got:
+        assert per_seq.setdefault(r["seq_id"], r["split"]) == r["split"]
+    total = len(frames_)
+    train = sum(1 for r in got if r["split"] == "train")
+    assert train >= min(total, 0.75 * total)
