@@ -27,9 +27,16 @@ _CHUNK = "_chunk"
 
 
 def _num_chunks(df: DataFrame, n: int | None) -> int:
+    """Chunks for a ranged computation: the shuffle partition count, or more on a large cluster.
+
+    At least two chunks per core keep every core busy and each chunk a small
+    slice of the data; the per-chunk summary grows only with the chunk count.
+    """
     if n:
         return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
 
 
 def _chunked(df: DataFrame, keys: list[str], order: list[Column], n: int | None) -> DataFrame:
