@@ -153,11 +153,11 @@ def darken_frames(spark: SparkSession, root: str) -> DataFrame:
     return augment.darken_frames(cat)
 
 
-def _frames_with_maps(spark: SparkSession, root: str, selected: DataFrame | None = None) -> DataFrame:
-    cat = frame_source.frame_catalogue(_files(spark, root).select("path", "content"))
-    if selected is not None:
-        cat = cat.join(selected, "frame_id", "left_semi")
-    return augment.with_maps(cat, read_table(spark, root, "depth_maps"))
+def _frames_with_maps(spark: SparkSession, root: str, frames: DataFrame | None = None) -> DataFrame:
+    """Frame catalogue rows (all, or ``frames``) joined to their valid depth map."""
+    if frames is None:
+        frames = frame_source.frame_catalogue(_files(spark, root).select("path", "content"))
+    return augment.with_maps(frames, read_table(spark, root, "depth_maps"))
 
 
 def add_fog(spark: SparkSession, root: str, visibility: float = 1000.0, colour: float = 200.0,
@@ -167,15 +167,18 @@ def add_fog(spark: SparkSession, root: str, visibility: float = 1000.0, colour:
 
 
 def _planned(spark: SparkSession, root: str, weather_name: str, seed: int,
-             selected: DataFrame | None = None) -> DataFrame:
-    pairs = _frames_with_maps(spark, root, selected)
-    classes = augment.classify_illumination(pairs, ["frame_id", "path", "depth", "map_height", "map_width"])
-    stats = _depth_stats(spark, root).filter(F.col("max_depth").isNotNull()) \
-        .select(F.col("depth_key").alias("frame_id"), "max_depth")
-    with_stats = classes.join(stats, "frame_id")
-    plan = augment.plan_weather(with_stats, seed, [weather_name]).drop("weather", "illumination")
-    cat = frame_source.frame_catalogue(_files(spark, root).select("path", "content")).select("path", "content")
-    return with_stats.join(plan, "frame_id").join(cat, "path")
+             frames: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Frames with a valid map, their light class, greatest depth and weather plan, bytes kept.
+
+    One join (frames to maps); the class comes from one decode that keeps the
+    bytes on the row, and the greatest depth and the plan are column
+    expressions, so frame bytes are never shuffled back in.
+    """
+    pairs = _frames_with_maps(spark, root, frames)
+    classes = augment.classify_illumination(
+        pairs, ["frame_id", "path", "depth", "map_height", "map_width", *keep], keep_content=True)
+    with_depth = classes.withColumn("max_depth", augment.greatest_depth()).filter(F.col("max_depth").isNotNull())
+    return augment.with_plan(with_depth, weather_name, seed)
 
 
 def add_weather(spark: SparkSession, root: str, effect: str, seed: int = DEFAULT_SEED,
@@ -209,10 +212,9 @@ def augmentation_job(spark: SparkSession, root: str, effect: str, seed: int = DE
     is written as ``output/<output_name>``.
     """
     names = manifest_names(read_table(spark, root, "manifests"), manifest).select("line").distinct()
-    cat = _with_flat_name(frame_source.frame_catalogue(_files(spark, root).select("path")))
-    selected = cat.join(names, cat["flat_name"] == names["line"], "left_semi").select("frame_id", "flat_name")
-    planned = _planned(spark, root, effect, seed, selected.select("frame_id"))
-    planned = planned.join(selected, "frame_id")
+    cat = _with_flat_name(frame_source.frame_catalogue(_files(spark, root).select("path", "content")))
+    selected = cat.join(names, cat["flat_name"] == names["line"], "left_semi")
+    planned = _planned(spark, root, effect, seed, selected, keep=("flat_name",))
     rendered = augment.apply_weather(planned, effect, seed, canvas, keep=["flat_name"])
     out = rendered.select(
         F.concat(F.regexp_replace("flat_name", r"\.[^./]*$", ""), F.lit(_SUFFIX[effect])).alias("output_name"),
