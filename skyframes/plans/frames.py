@@ -83,10 +83,10 @@ def number_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_clips(spark: SparkSession, root: str, clip_len: int = 100, fps: int = 20) -> DataFrame:
     """Clip index per sequence: frames ``clip_len`` at a time, timed at ``fps``."""
-    files = _files(spark, root).select("path", "content")
-    numbered = dataset.number_frames(files)
-    probed = frame_source.probe_images(numbered, ["seq_id", "file_name", "k"])
-    return dataset.assemble_clips(probed, clip_len, fps)
+    files = _files(spark, root)
+    numbered = dataset.number_frames(files.select("path"))
+    decoded = frame_source.probe_images(files.select("path", "content"), ["path"]).select("path", "decoded")
+    return dataset.assemble_clips(numbered.join(decoded, "path"), clip_len, fps)
 
 
 def undecodable_frames(spark: SparkSession, root: str) -> DataFrame:
