@@ -7,6 +7,8 @@ line wins); a stopped run may leave a half line; a diverged run logs ``nan``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +20,28 @@ LOSS_COLUMNS = ["train_box_loss", "train_cls_loss", "train_dfl_loss",
                 "val_box_loss", "val_cls_loss", "val_dfl_loss"]
 
 
+def _field(i: int):
+    return F.trim(F.get(F.split("line", ","), i))
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Split and classify each line: kind is 'row', 'header', 'blank' or 'partial'."""
-    fields = F.transform(F.split("line", ","), lambda f: F.trim(f))
-    parsed = lines.select("path", "line_no", "line",
-                          F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("run"),
-                          fields.alias("_f"))
-    numeric = F.forall("_f", lambda f: f.try_cast("double").isNotNull())
+    """Classify each line: kind is 'row', 'header', 'blank' or 'partial' (plain expressions only)."""
+    n = F.size(F.split("line", ","))
+    values = [_field(i).try_cast("double") for i in range(len(LOG_COLUMNS))]
+    numeric = reduce(lambda a, b: a & b, [v.isNotNull() for v in values])
     kind = (F.when(F.trim("line") == "", F.lit("blank"))
-             .when(F.get("_f", 0) == "epoch", F.lit("header"))
-             .when((F.size("_f") == len(LOG_COLUMNS)) & numeric
-                   & F.get("_f", 0).try_cast("int").isNotNull(), F.lit("row"))
+             .when(_field(0) == "epoch", F.lit("header"))
+             .when((n == len(LOG_COLUMNS)) & numeric & _field(0).try_cast("int").isNotNull(), F.lit("row"))
              .otherwise(F.lit("partial")))
-    return parsed.withColumn("kind", kind)
+    return lines.select("path", "line_no", "line",
+                        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("run"), kind.alias("kind"))
 
 
 def read_training_log(lines: DataFrame) -> DataFrame:
     """One typed row per (run, epoch); the line with the greatest line_no wins."""
     rows = parse_log_lines(lines).filter(F.col("kind") == "row")
-    typed = rows.select("run", "line_no", F.get("_f", 0).try_cast("int").alias("epoch"),
-                        *[F.get("_f", i).try_cast("double").alias(c) for i, c in enumerate(LOG_COLUMNS) if i > 0])
+    typed = rows.select("run", "line_no", _field(0).try_cast("int").alias("epoch"),
+                        *[_field(i).try_cast("double").alias(c) for i, c in enumerate(LOG_COLUMNS) if i > 0])
     latest = typed.groupBy("run", "epoch").agg(
         F.max_by(F.struct(*LOG_COLUMNS[1:]), F.col("line_no")).alias("v"))
     return latest.select("run", "epoch", *[F.col(f"v.{c}").alias(c) for c in LOG_COLUMNS[1:]])
