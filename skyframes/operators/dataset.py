@@ -9,6 +9,7 @@ from skyframes.functions import draws
 from skyframes.functions.ids import (before_first_dot, consolidated_name, folder_and_name,
                                      last_extension, strip_last_extension)
 from skyframes.operators.ordering import rank_within, running_sums
+from skyframes.session import work_dir
 
 SPLITS = ("train", "test", "val")
 JPG_IN_FOLDER = r"^.+/([^/]+)/([^/]+\.jpg)$"
@@ -143,6 +144,10 @@ def sequence_split(candidates: DataFrame, train_share: float, test_share: float,
         .withColumn("_u", draws.hash32(seed, "sequence", F.col("seq_id")))
     walked = running_sums(sizes, [], [F.col("_u"), F.col("seq_id")], {"_upto": F.col("_n")}) \
         .withColumn("_before", F.col("_upto") - F.col("_n"))
+    # One row per sequence: store it once in the shared checkpoint folder so the two
+    # totals below read it instead of recomputing the candidates.
+    work_dir(candidates.sparkSession)
+    walked = walked.checkpoint()
     total = walked.agg(F.sum("_n")).first()[0] or 0
     walked = walked.withColumn("_train", F.col("_before") < F.lit(train_share * total))
     train_total = walked.filter(F.col("_train")).agg(F.sum("_n")).first()[0] or 0
