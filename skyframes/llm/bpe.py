@@ -15,14 +15,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from skyframes.llm import tables, textbytes
 from skyframes.session import ship_package
@@ -49,8 +52,10 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.numbers = {i: str(i) for i in self.names}
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split).findall
+        self.separators = regex.compile("[\x1c-\x1f]").search  # white space for Python's split only
         self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         size = max(self.ids.values()) + 2
@@ -61,15 +66,20 @@ class WordBpe:
         self.left[merged], self.right[merged] = a, b
         order = np.argsort(keys := a << 32 | b)
         self.pair_keys, self.pair_ids = keys[order], merged[order]
-        self.reach: dict[str, int] = {}  # length of the longest token that begins with these two characters
+        self.reach: dict[str, int] = {}  # length of the longest token that begins with these three characters
         for token in self.ids:
             token = token.removesuffix(self.end)
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
+            self.reach[token[:3]] = max(self.reach.get(token[:3], 2), len(token))
         self.symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.known: dict[str, tuple[str, str]] = {}
+        self.encoded = {t: [i] for t, i in self.special.items()}
 
-    def pieces(self, text: str) -> list[str]:
-        """Normalized words, and special tokens as they stand."""
+    def chunks(self, text: str) -> list[str]:
+        """Normalized text between white space, and special tokens as they stand."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        if not self.cut.search(text):
+            return self._plain(text)
         out, at = [], 0
         for m in self.cut.finditer(text):
             out += self._plain(text[at:m.start()])
@@ -78,15 +88,14 @@ class WordBpe:
         return out + self._plain(text[at:])
 
     def _plain(self, text: str) -> list[str]:
-        if not text.isascii():
-            text = _nfc(text).replace("Σ", "σ")  # no special form at word ends
-        return self.words(text.lower())
+        text = text.replace("Σ", "σ").lower()  # sigma has no special form at word ends
+        return self.words(text) if self.separators(text) else text.split()
 
     def _propose(self, word: str) -> list[int]:
         """Longest known token at each place; the last one carries the word end."""
         ids, reach, out, at, n = self.ids, self.reach, [], 0, len(word)
         while at < n:
-            to = at + reach.get(word[at:at + 2], 1)
+            to = at + reach.get(word[at:at + 3], 2)
             token = ids.get(word[at:] + self.end) if to >= n else None
             if token is not None:
                 out.append(token)
@@ -156,31 +165,34 @@ class WordBpe:
     def learn(self, words: list[str]) -> None:
         """Encode words not met before."""
         spelled = [w.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.symbols) for w in words]
-        tokens = [[self.special[w]] if w in self.special else self._propose(s) for w, s in zip(words, spelled)]
+        tokens = [self._propose(s) for s in spelled]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter((t for ts in tokens for t in ts), np.int64, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(tokens), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(tokens)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = np.unique(owner[inner[~self.compatible(flat[inner], flat[inner + 1])]]).tolist()
         for i, exact in zip(failed, self._merged([spelled[i] for i in failed])):
             tokens[i] = exact
-        for w, ts in zip(words, tokens):
-            self.known[w] = (" ".join(map(str, ts)), " ".join(self.names[t] for t in ts), len(ts))
+        self.encoded.update(zip(words, tokens))
 
     def lines(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """Per text: its token ids and its decoded text, both joined by spaces, and the number of tokens."""
-        split = [self.pieces(t) for t in texts]
+        split = [self.chunks(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self.learn([w for w in dict.fromkeys(w for ws in split for w in ws) if w not in self.known])
-        for ws in split:
-            found = [self.known[w] for w in ws]
-            yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found]), sum([f[2] for f in found])
-
-
-def _nfc(text: str) -> str:
-    import unicodedata
-    return unicodedata.normalize("NFC", text)
+            self.encoded.clear()
+            self.encoded.update((t, [i]) for t, i in self.special.items())
+        new = [c for c in set(chain.from_iterable(split)) if c not in self.known]
+        inside = [[c] if c in self.special else self.words(c) for c in new]
+        self.learn([w for w in set(chain.from_iterable(inside)) if w not in self.encoded])
+        encoded, numbers, names = self.encoded, self.numbers, self.names
+        for c, ws in zip(new, inside):
+            ts = encoded[ws[0]] if len(ws) == 1 else [t for w in ws for t in encoded[w]]
+            self.known[c] = (" ".join([numbers[t] for t in ts]), " ".join([names[t] for t in ts]))
+        for chunks in split:
+            found = [self.known[c] for c in chunks]
+            ids = " ".join([f[0] for f in found])
+            yield ids, " ".join([f[1] for f in found]), ids.count(" ") + 1 if ids else 0
 
 
 @lru_cache(maxsize=2)
@@ -253,7 +265,7 @@ def add_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: every document with its token ids and their decoded text."""
     name = shipped(spark, default_vocabulary())
     ship_package(spark)
-    schema = docs.schema.add("token_ids", "array<int>").add("decoded", "string")
+    schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
     def run(batches):
         bpe = load(SparkFiles.get(name))

@@ -66,10 +66,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word (a run without ASCII white space), and the first word of each text."""
+def word_bounds(raw: np.ndarray, offsets: np.ndarray,
+                white: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word (a run without white space), and the first word of each text."""
     inside = np.zeros(len(raw) + 1, bool)
-    np.logical_not(WHITE[raw], out=inside[:-1])
+    np.logical_not(white[raw], out=inside[:-1])
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     stops = ~inside
@@ -82,13 +83,18 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin, end, np.searchsorted(begin, offsets)
 
 
-def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of codes, equal for equal spans wherever they stand."""
+def span_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which :func:`hashes_from` gets the hash of any span of codes."""
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers(_BASE, len(codes)), out=sums[1:])
-    back = powers(_BASE_INVERSE, len(codes) + 1)
-    return mix((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
+    return sums, powers(_BASE_INVERSE, len(codes) + 1)
+
+
+def hashes_from(sums: tuple[np.ndarray, np.ndarray], begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, equal for equal spans wherever they stand."""
+    total, back = sums
+    return mix((total[end] - total[begin]) * back[begin] + (end - begin).astype(np.uint64))
 
 
 def word_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return span_hashes(BYTE_CODES[raw], begin, end)
+    return hashes_from(span_sums(BYTE_CODES[raw]), begin, end)
