@@ -262,7 +262,8 @@ def default_vocabulary() -> str:
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline stage: every document with its token ids and their decoded text."""
+    """Pipeline stage: every document with its ``token_ids`` and their ``decoded`` text (replacing columns of these names)."""
+    docs = docs.drop("token_ids", "decoded")
     name = shipped(spark, default_vocabulary())
     ship_package(spark)
     schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])

@@ -129,4 +129,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: drop the documents that a rule rejects."""
-    return judge(docs).where("quality.kept").select(*docs.columns)
+    return judge(docs.select(F.struct("*").alias("row"), "text")).where("quality.kept").select("row.*")
