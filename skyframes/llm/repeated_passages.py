@@ -27,7 +27,7 @@ LENGTH = 100
 GRAM = 32
 INSIDE = LENGTH - GRAM + 1
 CHUNK = 1 << 23
-BATCHES = 4
+BATCHES = 3
 LAST = (1 << 63) - 1
 SUFFIX = "suffix long, cover long, doc long, twin int, start int, windows int"
 _PLACE = np.uint64((1 << 24) - 1)
@@ -108,12 +108,25 @@ class SuffixIndex:
             "doc", "twin", "start", "windows", (F.col("rank") > 1).alias("certain"))
 
     def add(self, batch: DataFrame) -> None:
-        """Make the batch a level, merging levels of equal size."""
+        """Make the batch (a stored suffix array) a level, merging levels of equal size."""
         size = 1
         while self.levels and self.levels[-1][0] == size:
-            batch = batch.unionByName(self.levels.pop()[1])
-            size *= 2
-        self.levels.append((size, tables.stored(batch.repartition("suffix").sortWithinPartitions("suffix", "cover"), "suffixes")))
+            old = self.levels.pop()[1]
+            merged = order(batch.unionByName(old))
+            tables.discard(batch)
+            tables.discard(old)
+            batch, size = merged, 2 * size
+        self.levels.append((size, batch))
+
+    def close(self) -> None:
+        """Remove all levels."""
+        while self.levels:
+            tables.discard(self.levels.pop()[1])
+
+
+def order(suffixes: DataFrame) -> DataFrame:
+    """Store suffixes in the order of their hashes, as a level holds them."""
+    return tables.stored(suffixes.repartition("suffix").sortWithinPartitions("suffix", "cover"), "suffixes")
 
 
 def _compare_windows(docs: DataFrame, unsure: DataFrame) -> DataFrame:
@@ -147,10 +160,11 @@ def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     index, found = SuffixIndex(), []
     for low, high in zip([None, *cuts], [*cuts, None]):
         part = docs.where((F.lit(True) if low is None else F.col("doc") > low) & (F.lit(True) if high is None else F.col("doc") <= high))
-        array = suffix_array(part)
+        array = suffix_array(part) if high is None else order(suffix_array(part))
         found.append(tables.stored(index.scan(array), "repeats"))
         if high is not None:
             index.add(array)
+    index.close()
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)

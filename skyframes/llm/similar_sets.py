@@ -87,10 +87,12 @@ def _promising(docs: DataFrame, sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     shared = tables.stored(tokens.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
                            .where("a < b").select("token"), "shared-tokens")
-    hits = sets.select("key", F.explode("tokens").alias("token")).join(shared, "token", "left_semi").groupBy("key").count()
-    keys = sets.join(hits, "key").where(F.size("tokens") - F.col("count") <= _own_at_most()).groupBy("set_id").agg(
-        F.min("key").alias("key")).select("key").distinct()
-    return tables.stored(_sets(docs.join(keys, "key", "left_semi"), 1.0).drop("key").dropDuplicates(["set_id"]), "similar-sets")
+    hits = sets.select(F.col("key").alias("hit"), F.explode("tokens").alias("token")).join(
+        shared, "token", "left_semi").groupBy("hit").count()
+    keys = sets.join(hits, F.col("key").eqNullSafe(F.col("hit"))).where(
+        F.size("tokens") - F.col("count") <= _own_at_most()).groupBy("set_id").agg(F.min("key").alias("one")).select("one").distinct()
+    chosen = docs.join(keys, F.col("key").eqNullSafe(F.col("one")), "left_semi")
+    return tables.stored(_sets(chosen, 1.0).drop("key").dropDuplicates(["set_id"]), "similar-sets")
 
 
 def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

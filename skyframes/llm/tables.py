@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframes.session import fresh_path
 
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,4 +31,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _made[table] = path
+    return table
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files of a table that :func:`stored` returned, once nothing reads it any more."""
+    storage, folder = fs.FileSystem.from_uri(_made.pop(df))
+    storage.delete_dir(folder)
