@@ -9,11 +9,10 @@ chunks of the same group from a small per-chunk summary table. The summary has
 one row per (chunk, group) pair; adaptive execution broadcasts it when its
 measured size is small and falls back to a shuffle join otherwise.
 
-Both uses of the chunked rows (the per-chunk work and the summary) come from the
-same range exchange: Spark plans it once and reuses it within the query, so the
-chunk bounds are sampled once. A lost executor re-runs map tasks against those
-same bounds, and the order inside a chunk is a total order, so retries give the
-same numbers.
+The chunked rows are written once, each with its chunk number, to the session's
+shared work folder. The per-chunk work and the summary both read that table, so
+they always agree on the chunks, whatever columns each of them needs and however
+Spark plans the query. A lost executor only costs reading the files again.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyframes.session import fresh_path
+
 _CHUNK = "_chunk"
 
 
@@ -41,13 +42,10 @@ def _num_chunks(df: DataFrame, n: int | None) -> int:
 
 def _chunked(df: DataFrame, keys: list[str], order: list[Column], n: int | None) -> DataFrame:
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    return (df.repartitionByRange(_num_chunks(df, n), *sort_cols)
-              .withColumn(_CHUNK, F.spark_partition_id()))
-
-
-def _join_on(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
-    conds = [left[_CHUNK] == right[_CHUNK]] + [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds)
+    rows = df.repartitionByRange(_num_chunks(df, n), *sort_cols).withColumn(_CHUNK, F.spark_partition_id())
+    path = fresh_path(df.sparkSession, "chunks")
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str,

@@ -51,8 +51,9 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and stream checkpoints.
 
     This is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at storage every executor sees. Only when none is set, as in
-    a local test session, a fresh local folder is created and registered.
+    cluster points at storage every executor sees. When none is set, a session on
+    one machine gets a fresh local folder; on a cluster that is an error, because
+    other machines would not see the files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +63,8 @@ def work_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="skyframes-"))
         current = sc.getCheckpointDir()
     return current

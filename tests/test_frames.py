@@ -1,7 +1,9 @@
 """Frame catalogue, dataset organisation and splits against DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyframes.operators.ordering import rank_within
 from skyframes.plans import dataset, frames
 from tests.helpers import data_root, diff_rows, duck, rows_of_duck, rows_of_spark, same_rows
 
@@ -74,17 +76,28 @@ def test_split_leakage_matches_sql(spark, scale, window):
         assert all(r[3] == 0 for r in left)
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_ranked_queries_share_one_range_exchange(spark, adaptive):
-    from skyframes.plans import feeds
-
-    root = data_root("sf0.001")
-    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_hold_for_many_rows_with_a_carried_column(spark, reuse):
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 50).cast("string")).alias("g"),
+        F.xxhash64("id").alias("o"), F.concat(F.lit("path/"), "id").alias("carried"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        for df in (dataset.split_dataset_job(spark, root, 50, 10, 1), frames.number_frames(spark, root),
-                   feeds.decode_feed_keys(spark, root)):
-            df.collect()
-            plan = df._jdf.queryExecution().executedPlan().toString()
-            assert "ReusedExchange" in plan and "rangepartitioning" in plan
+        got = rank_within(rows, ["g"], [F.col("o")], "k").toPandas()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert len(got) == 400_000
+    assert (got["k"] == got.groupby("g")["o"].rank().astype(int)).all()
+
+
+def test_clips_hold_their_own_frames(spark):
+    root = data_root("sf0.1")
+    number = {(r["seq_id"], r["file_name"]): r["k"] for r in frames.number_frames(spark, root).collect()}
+    by_seq = {}
+    for seq, name in number:
+        by_seq.setdefault(seq, []).append(name)
+    for seq, names in by_seq.items():
+        assert [number[seq, n] for n in sorted(names)] == list(range(1, len(names) + 1))
+    for clip in frames.assemble_clips(spark, root).collect():
+        assert {(number[clip["seq_id"], n] - 1) // 100 for n in clip["file_names"]} == {clip["clip_no"] - 1} or \
+            {(number[clip["seq_id"], n] - 1) // 100 for n in clip["file_names"]} == {clip["clip_no"]}
