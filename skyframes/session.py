@@ -63,7 +63,7 @@ def work_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir()
     if not current:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="skyframes-"))
         current = sc.getCheckpointDir()
