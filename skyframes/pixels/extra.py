@@ -5,7 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 from skyframes.pixels import kernels
-from skyframes.pixels.regions import region_mask
+from skyframes.pixels.regions import label_regions, region_mask
+from skyframes.pixels.resize import resize_bilinear
+
+
+def shake_headings(rng: np.random.Generator, n: int, intensity: float) -> np.ndarray:
+    """Directions (radians) of ``n`` steps of a shaky path."""
+    m = rng.uniform(0, intensity * np.pi)
+    first = rng.uniform(-m, m)
+    flips = rng.random(n) < rng.beta(2, 20)
+    flips[:1] = False
+    side = (-1 if first < 0 else 1) * np.where(np.cumsum(flips) % 2, -1, 1)
+    sizes = rng.triangular(0, intensity * m, m + 0.1, n)
+    sizes[:1] = abs(first)
+    return side * sizes
 
 
 def camera_shake_kernel(rng: np.random.Generator, size: int = 15, intensity: float = 0.5) -> np.ndarray:
@@ -13,26 +26,20 @@ def camera_shake_kernel(rng: np.random.Generator, size: int = 15, intensity: flo
 
     The path is drawn on a canvas twice the size: step lengths from
     Beta(1, 30) * (1.1 - i) * D up to a total of 0.75 * D * (U(0,1) + U(0, i^2));
-    the heading starts in U(-m, m) with m = U(0, i*pi) and then changes by
-    Triangular(0, i*m, m + 0.1) steps, flipping sign with probability Beta(2, 20).
+    the first heading is U(-m, m) with m = U(0, i*pi). Every later heading is drawn
+    anew from Triangular(0, i*m, m + 0.1) and keeps the side (sign) of the one
+    before it, or changes side with probability Beta(2, 20).
     The path is centred, rotated by U(0, pi), drawn, smoothed and halved.
     """
     i = float(np.clip(intensity, 0.0, 1.0))
     canvas = 2 * size
     diag = np.hypot(canvas, canvas)
     total = 0.75 * diag * (rng.uniform() + rng.uniform(0, i * i))
-    m = rng.uniform(0, i * np.pi) if i > 0 else 0.0
-    heading = rng.uniform(-m, m) if m > 0 else 0.0
-    flip = rng.beta(2, 20)
-    points = [np.zeros(2)]
-    done = 0.0
-    while done < total and len(points) < 10_000:
-        step = max(rng.beta(1, 30) * (1.1 - i) * diag, 1e-3)
-        points.append(points[-1] + step * np.array([np.cos(heading), np.sin(heading)]))
-        done += step
-        turn = rng.triangular(0, i * m, m + 0.1) if m + 0.1 > 0 else 0.0
-        heading += turn * (-1 if rng.uniform() < flip else 1)
-    pts = np.array(points)
+    steps = []
+    while sum(steps) < total:
+        steps.append(max(rng.beta(1, 30) * (1.1 - i) * diag, 1e-3))
+    angles = shake_headings(rng, len(steps), i)
+    pts = np.r_[np.zeros((1, 2)), np.cumsum(np.array(steps)[:, None] * np.c_[np.cos(angles), np.sin(angles)], 0)]
     pts -= pts.mean(axis=0)
     rot = rng.uniform(0, np.pi)
     c, s = np.cos(rot), np.sin(rot)
@@ -122,7 +129,8 @@ def enhance_low_light(rgb: np.ndarray, **kwargs) -> np.ndarray:
     return (np.clip(out, 0, 1) * 255).astype(np.uint8)
 
 
-# Passes and blob areas per rain intensity: (far passes, far area, close passes, close area, gamma).
+# Passes and streak areas per rain intensity: (far passes, far area, close passes, close area, gamma).
+# Areas count in parts of the mask's largest streak, which stands for the upper limit of the close area.
 RAIN_MASK_INTENSITY = {
     "high": ((40, 75), (5, 150), (15, 30), (150, 450), 1.0),
     "mod": ((15, 25), (75, 150), (4, 10), (150, 500), 2.0),
@@ -142,30 +150,34 @@ def _rotate_nearest(img: np.ndarray, angle_deg: float) -> np.ndarray:
     return out
 
 
+def streaks_of_size(mask: np.ndarray, area: tuple[int, int], largest: int) -> np.ndarray:
+    """The mask with only those streaks whose area is in ``area``, where the largest one counts as ``largest``."""
+    bright = mask > kernels.otsu_threshold(np.clip(mask, 0, 255).astype(np.uint8))
+    top = max((r["area"] for r in label_regions(bright)), default=0)
+    return np.where(region_mask(bright, area[0] * top / largest, area[1] * top / largest), mask, 0)
+
+
 def rain_layer_from_masks(rng: np.random.Generator, masks: list[np.ndarray], height: int, width: int,
                           far_passes: int, close_passes: int, intensity: str = "mod") -> np.ndarray:
-    """A rain layer built from streak masks: far and close passes, blob-filtered, summed, levelled."""
+    """A rain layer built from streak masks: far and close passes, filtered by size, summed, levelled.
+
+    Each mask is enlarged to cover the frame, so masks of any size work.
+    """
     _fp, far_area, _cp, close_area, gamma = RAIN_MASK_INTENSITY[intensity]
     rotation = rng.uniform(-30, 30)
 
     def layer(passes, area, mask_iter):
         acc = np.zeros((height, width))
         for _ in range(passes):
-            m = next(mask_iter).astype(np.float64)
-            scale = rng.uniform(1.0, 3.0)
-            from skyframes.pixels.resize import resize_bilinear
-            big = resize_bilinear(m, max(1, int(m.shape[0] * scale)), max(1, int(m.shape[1] * scale)))
+            streaks = streaks_of_size(next(mask_iter).astype(np.float64), area, close_area[1])
+            scale = max(height / streaks.shape[0], width / streaks.shape[1]) * rng.uniform(1.0, 1.5)
+            big = resize_bilinear(streaks, max(height, int(streaks.shape[0] * scale)),
+                                  max(width, int(streaks.shape[1] * scale)))
             big = _rotate_nearest(big, rotation)
-            t = kernels.otsu_threshold(np.clip(big, 0, 255).astype(np.uint8))
-            keep = region_mask(big > t, area[0], area[1])
-            streak = np.where(keep, big, 0)
-            tiled = np.zeros((height, width))
-            y0 = int(rng.integers(0, max(1, height - 1)))
-            x0 = int(rng.integers(0, max(1, width - 1)))
-            hh, ww = min(streak.shape[0], height - y0), min(streak.shape[1], width - x0)
-            tiled[y0:y0 + hh, x0:x0 + ww] = streak[:hh, :ww]
-            acc += tiled * rng.uniform(0.25, 0.45)
-        return kernels.levels(np.clip(acc, 0, 255), 10, 100, gamma, 0, 200).astype(np.float64)
+            y, x = rng.integers(0, big.shape[0] - height + 1), rng.integers(0, big.shape[1] - width + 1)
+            acc += big[y:y + height, x:x + width] * rng.uniform(0.25, 0.45)
+        # Where streaks pile up they stay white: levels blacks out what is above its white point.
+        return kernels.levels(np.clip(acc, 0, 100), 10, 100, gamma, 0, 200).astype(np.float64)
 
     it = iter(masks)
     far = layer(far_passes, far_area, it)

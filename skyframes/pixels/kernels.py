@@ -5,6 +5,8 @@ Casts to 8 bits truncate, as the augmentation formulas specify.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 # Luma weights (R, G, B) of the illumination histogram, in ten-thousandths.
@@ -159,12 +161,12 @@ def zoom(img: np.ndarray, r: float) -> np.ndarray:
     return np.clip(out, 0, 255).astype(np.uint8)
 
 
-def crystallize(rng: np.random.Generator, img: np.ndarray, share: float, radius: int = 6) -> np.ndarray:
+def crystallize(rng: np.random.Generator, img: np.ndarray, share: float) -> np.ndarray:
     """Each pixel copies its nearest of ``int(h*w*share)`` random seed pixels.
 
-    Seeds are drawn with replacement. Offsets are tried nearest first, and each
-    pass only touches the pixels still without a seed; a pixel with no seed
-    within ``radius`` keeps its own value.
+    Seeds are drawn with replacement. Offsets are tried nearest first, ring by ring,
+    and each pass only touches the pixels still without a seed. Without any seed the
+    image stays as it is.
     """
     h, w = img.shape[:2]
     n = int(h * w * share)
@@ -174,23 +176,34 @@ def crystallize(rng: np.random.Generator, img: np.ndarray, share: float, radius:
     is_seed[rng.integers(0, h * w, size=n)] = True
     source = np.arange(h * w)
     remaining = np.flatnonzero(~is_seed)
-    offsets = sorted(((dy, dx) for dy in range(-radius, radius + 1) for dx in range(-radius, radius + 1)
-                      if (dy or dx) and dy * dy + dx * dx <= radius * radius),
-                     key=lambda o: (o[0] * o[0] + o[1] * o[1], o[0], o[1]))
-    for dy, dx in offsets:
-        if remaining.size == 0:
-            break
-        ry, rx = np.divmod(remaining, w)
-        ny, nx = ry + dy, rx + dx
-        inside = (ny >= 0) & (ny < h) & (nx >= 0) & (nx < w)
-        cand = np.where(inside, ny * w + nx, 0)
-        ok = inside & is_seed[cand]
-        source[remaining[ok]] = cand[ok]
-        remaining = remaining[~ok]
+    radius = 0
+    while remaining.size:
+        for dy, dx in _ring(radius):
+            ry, rx = np.divmod(remaining, w)
+            ny, nx = ry + dy, rx + dx
+            inside = (ny >= 0) & (ny < h) & (nx >= 0) & (nx < w)
+            cand = np.where(inside, ny * w + nx, 0)
+            ok = inside & is_seed[cand]
+            source[remaining[ok]] = cand[ok]
+            remaining = remaining[~ok]
+            if not remaining.size:
+                break
+        radius += 1
     flat = img.reshape(h * w, *img.shape[2:])
     return flat[source].reshape(img.shape)
 
 
+@lru_cache(maxsize=4096)
+def _ring(radius: int) -> tuple[tuple[int, int], ...]:
+    """Offsets (dy, dx) farther than ``radius`` and at most ``radius + 1`` away, nearest first."""
+    r = np.arange(-radius - 1, radius + 2)
+    dy, dx = (a.ravel() for a in np.meshgrid(r, r, indexing="ij"))
+    far = dy * dy + dx * dx
+    keep = (far > radius * radius) & (far <= (radius + 1) ** 2)
+    order = np.lexsort((dx[keep], dy[keep], far[keep]))
+    return tuple(zip(dy[keep][order].tolist(), dx[keep][order].tolist()))
+
+
 def _fade(t):
     return t * t * t * (t * (t * 6 - 15) + 10)
 
@@ -271,8 +284,7 @@ def fog(rgb: np.ndarray, depth: np.ndarray, visibility: float, colour: float,
 def opacity(rgb: np.ndarray, illumination_class: int, sigma: float = 20.0) -> np.ndarray:
     """Blend weight from brightness: Gaussian of (1 - luma) by day, twice Gaussian of luma at night."""
     luma = (0.2125 * rgb[:, :, 0] + 0.7154 * rgb[:, :, 1] + 0.0721 * rgb[:, :, 2]) / 255.0
-    size = int(2 * np.ceil(4 * sigma) + 1)
-    k = gaussian_kernel(min(size, 2 * max(luma.shape) - 1) | 1, sigma)
+    k = gaussian_kernel(int(2 * np.ceil(4 * sigma) + 1), sigma)
     if illumination_class > 0:
         return np.clip(convolve_separable(1 - luma, k, k), 0, 1)
     return np.clip(2 * convolve_separable(luma, k, k), 0, 1)

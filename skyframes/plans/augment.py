@@ -16,8 +16,6 @@ from skyframes.sources.files import write_named_files
 from skyframes.sources.tables import read_table
 
 DEFAULT_SEED = 0
-# Assets above this count are joined with a shuffle instead of a broadcast.
-BROADCAST_ASSET_LIMIT = 100_000
 
 SELECT_BY_MANIFEST_SQL = r"""
 WITH c AS (SELECT path, printf('%s_%06d', seq_id, frame_no) AS frame_id,
@@ -90,8 +88,8 @@ def draw_assets(frames: DataFrame, assets: DataFrame, kind: str, seed: int, id_c
                 purpose: str = "asset") -> DataFrame:
     """Each frame draws one asset of ``kind`` uniformly with replacement (hashed, reproducible).
 
-    The asset count is read first; the asset table is broadcast only when that
-    count is small, otherwise joined with a shuffle.
+    Assets are joined by number. Spark broadcasts them when their measured size is
+    small; otherwise its skew handling splits assets that many frames draw.
     """
     of_kind = assets.filter(F.col("kind") == kind)
     n = of_kind.count()
@@ -100,9 +98,8 @@ def draw_assets(frames: DataFrame, assets: DataFrame, kind: str, seed: int, id_c
     pick = (F.floor(draws.uniform(seed, f"{purpose}:{kind}", F.col(id_col)) * n) + 1).cast("int")
     ranked = rank_within(of_kind.select("file_name", "content"), [], [F.col("file_name")], "_no") \
         .withColumn("_no", F.col("_no").cast("int"))
-    side = F.broadcast(ranked) if n <= BROADCAST_ASSET_LIMIT else ranked
     drawn = frames.withColumn("_no", pick)
-    return drawn.join(side.withColumnRenamed("content", "asset_content"), "_no").drop("_no") \
+    return drawn.join(ranked.withColumnRenamed("content", "asset_content"), "_no").drop("_no") \
         .withColumnRenamed("file_name", "asset_file")
 
 

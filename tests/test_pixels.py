@@ -156,6 +156,25 @@ def test_camera_shake_kernels_sum_to_one():
         assert k.shape == (15, 15) and abs(k.sum() - 1) < 1e-9 and (k >= 0).all()
 
 
+def test_shake_headings_keep_their_bounds():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        intensity = seed / 19
+        # Each heading is drawn anew, so a long path never turns further than the greatest single draw.
+        assert np.abs(extra.shake_headings(rng, 5000, intensity)).max() <= intensity * np.pi + 0.1
+
+
+def test_crystallize_finds_the_nearest_seed_at_any_distance():
+    img = np.arange(40 * 50).reshape(40, 50)
+    out = kernels.crystallize(np.random.default_rng(1), img, 3 / img.size)
+    seeds = np.argwhere(out == img)
+    assert 1 <= len(seeds) <= 3
+    ys, xs = np.mgrid[0:40, 0:50]
+    far = (ys[..., None] - seeds[:, 0]) ** 2 + (xs[..., None] - seeds[:, 1]) ** 2
+    sy, sx = np.divmod(out, 50)
+    assert np.array_equal((ys - sy) ** 2 + (xs - sx) ** 2, far.min(2))
+
+
 def test_low_light_brightens_night_frames(spark):
     rows = pixels.enhance_low_light_job(spark, data_root("sf0.001"), iterations=10).collect()
     assert rows
@@ -171,3 +190,6 @@ def test_rain_from_masks_layers(spark):
     for r in rows[:10]:
         assert 15 <= r["far_passes"] <= 25 and 4 <= r["close_passes"] <= 10
         assert png.decode(r["layer"]).shape[:2] == (r["height"], r["width"])
+    assert all(r["coverage"] > 0 for r in rows)
+    high = pixels.rain_from_masks(spark, data_root("sf0.001"), "high").collect()
+    assert sum(r["coverage"] for r in high) > sum(r["coverage"] for r in rows)
