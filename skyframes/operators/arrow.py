@@ -47,15 +47,26 @@ class _BatchRunner:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
 
+PARTITION_BYTES = 128 << 20
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """Bytes of the files that ``df`` reads, as Spark knows them; sources of unknown size count as nothing."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())]
+    return sum(s for s in sizes if s < 1 << 60)
+
+
 def spread(df: DataFrame, key: str, per_core: int = 3) -> DataFrame:
     """Hash-spread rows over several partitions per core before CPU-heavy Python work.
 
     File splits and adaptive coalescing size partitions by bytes; a table of
     small frames that each take a second of pixel work would otherwise run in
-    one or two tasks. An explicit partition count is kept as given.
+    one or two tasks. Large inputs get more partitions, so that each stays near
+    ``PARTITION_BYTES`` whatever the number of cores at the start.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
-    return df.repartition(n, key)
+    least = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    return df.repartition(max(least, -(-_stored_bytes(df) // PARTITION_BYTES)), key)
 
 
 def map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, spread_by: str | None = None) -> DataFrame:

@@ -137,3 +137,15 @@ def test_onnx_disparity_model_runs_on_executors(spark):
         d = resize_bicubic(session.run(None, pool(rgb))[0].astype(np.float64), *rgb.shape[:2]).astype(np.float64)
         want = 0.54 * 721.09 / (np.maximum(d, 0) + 0.001)
         assert np.allclose(np.array(rows[fid]["depth"]), want.reshape(-1), rtol=1e-5)
+
+
+def test_large_inputs_are_spread_over_more_partitions(spark, tmp_path, monkeypatch):
+    from skyframes.operators import arrow
+
+    spark.range(100_000).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    few = arrow.spread(rows, "id").rdd.getNumPartitions()
+    assert few == 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(arrow, "PARTITION_BYTES", 10_000)
+    assert arrow.spread(rows, "id").rdd.getNumPartitions() > few
+    assert arrow.spread(spark.createDataFrame([(1,)], "id long"), "id").rdd.getNumPartitions() == few
