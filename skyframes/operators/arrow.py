@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyframes.pixels import images
 from skyframes.session import ship_package
 
 RowFn = Callable[[dict], Iterable[dict]]
@@ -32,8 +33,10 @@ class _BatchRunner:
     def __init__(self, fn: RowFn, schema: StructType):
         self.fn = fn
         self.schema_json = schema.json()
+        self.codec = images.current_codec()
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images.use_codec(self.codec)
         schema = StructType.fromJson(json.loads(self.schema_json))
         arrow_schema = to_arrow_schema(schema)
         out: list[dict] = []

@@ -17,41 +17,53 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
+# Rows undone at once; bounds the memory of tall images.
+BLOCK_ROWS = 1024
+
+
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray | None:
+    """Undo the row filters.
+
+    A pixel needs its left, upper and upper-left neighbours, so all pixels of one
+    anti-diagonal can be undone together. Every filter is the Paeth predictor with some
+    neighbours taken as zero, except the average.
+    """
     rows = raw.reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    data = rows[:, 1:].astype(np.int32)
-    if np.all(kinds == 0):
-        return data.astype(np.uint8)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for r in range(height):
-        line = data[r]
-        kind = kinds[r]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind in (3, 4):
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                up = prev[i]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    ul = prev[i - bpp] if i >= bpp else 0
-                    p = left + up - ul
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - ul)
-                    pred = left if (pa <= pb and pa <= pc) else (up if pb <= pc else ul)
-                cur[i] = (cur[i] + pred) & 0xFF
-        else:
-            return None
-        out[r] = cur
-        prev = cur
-    return out.astype(np.uint8)
+    kinds, data = rows[:, 0], rows[:, 1:]
+    if not kinds.any():
+        return data.copy()
+    if kinds.max() > 4:
+        return None
+    data, width = data.reshape(height, -1, bpp), stride // bpp
+    out = np.empty((height, width, bpp), np.uint8)
+    above = np.zeros((width, bpp), np.int16)
+    for top in range(0, height, BLOCK_ROWS):
+        block, kind = data[top:top + BLOCK_ROWS], np.repeat(kinds[top:top + BLOCK_ROWS], bpp)
+        n = len(block)
+        use_left, use_up, use_both = ((np.isin(kind, k)).astype(np.int16) for k in ((1, 3, 4), (2, 3, 4), (4,)))
+        average = kind == 3
+        any_average = bool(average.any())
+        # Row r (from 1) and column c stand at [r + c, r]; row 0 is the one above the block.
+        row, column = np.arange(1, n + 1)[:, None], np.arange(width)
+        skewed = np.zeros((width + n + 1, n + 1, bpp), np.int16)
+        skewed[column, 0] = above
+        skewed[row + column, row] = block
+        flat = skewed.reshape(len(skewed), -1)
+        for t in range(1, width + n):
+            a, b = max(0, t - width) * bpp, min(n, t) * bpp  # rows that this diagonal crosses
+            left = flat[t - 1, a + bpp:b + bpp] * use_left[a:b]
+            up, corner = flat[t - 1, a:b] * use_up[a:b], flat[t - 2, a:b] * use_both[a:b]
+            by_left, by_up = up - corner, left - corner
+            to_corner = np.abs(by_left + by_up)
+            by_left, by_up = np.abs(by_left), np.abs(by_up)
+            guess = np.where((by_left <= by_up) & (by_left <= to_corner), left, np.where(by_up <= to_corner, up, corner))
+            if any_average:
+                guess = np.where(average[a:b], (left + up) >> 1, guess)
+            flat[t, a + bpp:b + bpp] += guess
+            flat[t, a + bpp:b + bpp] &= 0xFF
+        out[top:top + n] = skewed[row + column, row]
+        above = out[top + n - 1].astype(np.int16)
+    return out.reshape(height, stride)
 
 
 def decode(data: bytes | None) -> np.ndarray | None:

@@ -12,7 +12,7 @@ from skyframes.operators.ordering import rank_within
 from skyframes.operators import depth as depth_ops
 from skyframes.pixels.weather import CANVAS
 from skyframes.sources import frames as frame_source
-from skyframes.sources.files import write_named_files
+from skyframes.sources.files import computed_once, write_named_files
 from skyframes.sources.tables import read_table
 
 DEFAULT_SEED = 0
@@ -217,6 +217,7 @@ def augmentation_job(spark: SparkSession, root: str, effect: str, seed: int = DE
         F.concat(F.regexp_replace("flat_name", r"\.[^./]*$", ""), F.lit(_SUFFIX[effect])).alias("output_name"),
         "height", "width", "illumination", "visibility", "fog_colour", "content")
     if output:
+        out = computed_once(out, "rendered")
         write_named_files(out.select(F.col("output_name").alias("name"), "content"), output)
     return out
 

@@ -9,7 +9,7 @@ from skyframes.operators import boxes, dataset
 from skyframes.plans import labels as label_plans
 from skyframes.plans.labels import KEPT_SQL, LABELS_PER_FRAME_SQL
 from skyframes.sources import frames as frame_source
-from skyframes.sources.files import write_named_files
+from skyframes.sources.files import write_named_files, write_reports
 from skyframes.sources.tables import read_table
 
 DEFAULT_TRAIN = 30000
@@ -128,7 +128,7 @@ def split_dataset(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN,
     Returns ``assignment`` (frame_id, split), ``counts`` (frames per split) and
     ``orphans`` (labels without an image). With ``output``, lays out
     ``<split>/images/<frame_id>.jpg`` and ``<split>/labels/<frame_id>.txt``
-    under it; inputs are never deleted.
+    under it, and writes counts and orphans to ``reports``; inputs are never deleted.
     """
     assignment = dataset.exact_split(candidates(spark, root), train_n, test_n, seed)
     result = {
@@ -148,6 +148,7 @@ def split_dataset(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN,
         write_named_files(texts.select(
             F.concat_ws("/", "split", F.lit("labels"), "file_name").alias("name"),
             F.encode("text", "UTF-8").alias("content")), output)
+        write_reports(output, {name: result[name] for name in ("counts", "orphans")})
     return result
 
 
@@ -174,9 +175,14 @@ def prepare_training_set(spark: SparkSession, root: str, train_n: int = DEFAULT_
                          output: str | None = None) -> DataFrame:
     """Normalized training boxes with their frame's split (all boxes of a frame share it).
 
-    With ``output``, also writes the images and label files laid out by split.
+    With ``output``, also writes the images and label files laid out by split, and as
+    ``reports`` the frames per split, labels without an image, lines that do not parse
+    (``quarantine``) and coordinates out of range (``warnings``).
     """
     parts = split_dataset(spark, root, train_n, test_n, seed, output)
+    if output:
+        found = label_plans.organise_labels(read_table(spark, root, "gt_lines"))
+        write_reports(output, {name: found[name] for name in ("quarantine", "warnings")})
     per_frame = label_plans.frame_labels(spark, root)
     joined = per_frame.join(parts["assignment"], "frame_id")
     return joined.select("frame_id", "split", F.inline("boxes"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframes.operators import dataset
 from skyframes.sources import frames as frame_source
-from skyframes.sources.files import write_named_files
+from skyframes.sources.files import write_named_files, write_reports
 from skyframes.sources.tables import read_table
 
 FOOTAGE_PREFIX = frame_source.FOOTAGE_PREFIX
@@ -90,12 +90,16 @@ def assemble_clips(spark: SparkSession, root: str, clip_len: int = 100, fps: int
 
 
 def undecodable_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of ``.jpg`` files that are empty or do not decode as a complete image."""
+    """Quarantine of ``.jpg`` files that are empty or do not decode as a complete image.
+
+    The reason is ``empty``, ``corrupt``, or ``no codec`` for images in a format that the workers cannot read.
+    """
     files = _files(spark, root).filter(F.col("path").endswith(".jpg")).select("path", "length", "content")
     probed = frame_source.probe_images(files, ["path", "length"])
     return probed.filter(~F.col("decoded")).select(
         "path", "length",
-        F.when(F.col("length") == 0, F.lit("empty")).otherwise(F.lit("corrupt")).alias("reason"))
+        F.when(F.col("length") == 0, F.lit("empty")).when(F.col("no_codec"), F.lit("no codec"))
+        .otherwise(F.lit("corrupt")).alias("reason"))
 
 
 def organise_images(files: DataFrame, output: str | None = None) -> dict[str, DataFrame]:
@@ -103,8 +107,8 @@ def organise_images(files: DataFrame, output: str | None = None) -> dict[str, Da
 
     Returns ``files`` (file_name, seq_id, length) and ``collisions`` (names that
     several inputs map to). With ``output``, copies each file's bytes unchanged
-    into that folder; inputs are never touched. Colliding names are reported and
-    not written, so nothing is silently overwritten.
+    into that folder; inputs are never touched. Colliding names are written to its
+    ``reports`` instead, so nothing is silently overwritten.
     """
     flat = dataset.consolidate_files(files)
     collisions = dataset.name_collisions(flat.select("flat_name", "path"))
@@ -115,6 +119,7 @@ def organise_images(files: DataFrame, output: str | None = None) -> dict[str, Da
     if output:
         clean = flat.join(collisions.select("flat_name"), "flat_name", "left_anti")
         write_named_files(clean.select(F.col("flat_name").alias("name"), "content"), output)
+        write_reports(output, {"collisions": collisions})
     return result
 
 

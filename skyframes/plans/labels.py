@@ -9,7 +9,6 @@ tables registered as views, and the tests compare the two.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from skyframes.sources.annotations import (annotation_quarantine, parse_annotati
                                            read_annotations as _read_annotations,
                                            whole_sequence_lines)
 from skyframes.sources.tables import read_table
-from skyframes.sources.files import write_named_files
+from skyframes.sources.files import write_named_files, write_reports
 
 # Valid lines of whole-sequence annotation files as typed boxes.
 ANNOTATIONS_SQL = """
@@ -258,9 +257,7 @@ def organise_labels(lines: DataFrame, output: str | None = None) -> dict[str, Da
         texts = boxes.label_file_text(result["labels"])
         write_named_files(texts.select(F.col("file_name").alias("name"),
                                        F.encode("text", "UTF-8").alias("content")), f"{out}/labels")
-        run = uuid.uuid4().hex
-        result["quarantine"].write.mode("errorifexists").parquet(f"{out}/reports/run={run}/quarantine")
-        result["warnings"].write.mode("errorifexists").parquet(f"{out}/reports/run={run}/warnings")
+        write_reports(out, {name: result[name] for name in ("quarantine", "warnings")})
     return result
 
 

@@ -5,7 +5,9 @@ enough. This is a Python data source: each task writes its rows itself, each
 file first under a temporary name in the target folder and then renamed into
 place, so a retried task replaces its own output instead of duplicating it and
 readers never see half-written files. Names are checked so that none escapes
-the output folder. The output folder must be shared storage on a cluster.
+the output folder. The output folder must be shared storage on a cluster: a
+mounted path, or a URI that Arrow can write (``hdfs://``, ``s3://``, ``gs://``).
+Any other scheme is refused.
 """
 
 from __future__ import annotations
@@ -14,9 +16,12 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from skyframes.session import fresh_path, local_path
+
 FORMAT = "skyframes_named_files"
 
 
@@ -30,11 +35,12 @@ def safe_target(folder: str, name: str) -> str:
     return os.path.join(folder, *parts)
 
 
-def _plain(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the folder's path there; fails for schemes it cannot write."""
+    plain = local_path(folder)
+    if "://" not in plain:
+        return fs.LocalFileSystem(), os.path.abspath(plain)
+    return fs.FileSystem.from_uri(plain)
 
 
 @dataclass
@@ -44,19 +50,23 @@ class WrittenFiles(WriterCommitMessage):
 
 class NamedFilesWriter(DataSourceWriter):
     def __init__(self, options):
-        self.folder = _plain(options["path"])
+        self.folder = options["path"]
+        storage(self.folder)
 
     def write(self, iterator):
         written = 0
-        os.makedirs(self.folder, exist_ok=True)
+        store, folder = storage(self.folder)
+        made = set()
         for row in iterator:
-            target = safe_target(self.folder, row["name"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
+            target = safe_target(folder, row["name"])
+            parent = os.path.dirname(target)
+            if parent not in made:
+                store.create_dir(parent)
+                made.add(parent)
             tmp = f"{target}.{uuid.uuid4().hex}.part"
-            with open(tmp, "wb") as fh:
-                data = row["content"]
-                fh.write(bytes(data) if data is not None else b"")
-            os.replace(tmp, target)
+            with store.open_output_stream(tmp) as out:
+                out.write(bytes(row["content"] or b""))
+            store.move(tmp, target)
             written += 1
         return WrittenFiles(written)
 
@@ -80,3 +90,21 @@ def write_named_files(df: DataFrame, folder: str) -> None:
     spark = df.sparkSession
     spark.dataSource.register(NamedFilesSource)
     df.select("name", "content").write.format(FORMAT).mode("append").option("path", folder).save()
+
+
+def write_reports(folder: str, reports: dict[str, DataFrame]) -> None:
+    """Write a job's reports as Parquet tables under a new ``folder/reports/run=<id>`` per run."""
+    run = uuid.uuid4().hex
+    for name, report in reports.items():
+        report.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/reports/run={run}/{name}")
+
+
+def computed_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    For costly results that are both written as files and returned: rendering or a
+    model then runs once per frame.
+    """
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

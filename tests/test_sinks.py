@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from skyframes.plans import dataset, frames, labels
-from skyframes.sources.files import safe_target
+from skyframes.plans import dataset, frames, labels, models
+from skyframes.sources.files import safe_target, write_named_files
 from tests.helpers import data_root, duck
 
 
@@ -50,6 +50,67 @@ def test_split_layout(spark, tmp_path):
         want = {f for f, s in assignment.items() if s == split}
         assert {i[:-4] for i in imgs} == want
         assert {label[:-4] for label in lbls} == want
+    (run,) = os.listdir(os.path.join(out, "reports"))
+    counts = spark.read.parquet(f"{out}/reports/{run}/counts").collect()
+    assert {r["split"]: r["n_frames"] for r in counts} == {s: list(assignment.values()).count(s) for s in ("train", "test", "val")}
+    assert _report(spark, out, "orphans") == sorted(r["frame_id"] for r in dataset.orphan_labels(spark, root).collect())
+
+
+def _report(spark, out, name):
+    (run,) = os.listdir(os.path.join(out, "reports"))
+    return sorted(r[0] for r in spark.read.parquet(f"{out}/reports/{run}/{name}").collect())
+
+
+def test_colliding_names_are_reported_and_not_written(spark, tmp_path):
+    rows = [("a/S/x_img000001.jpg", 1, b"1"), ("a/S/y_img000001.jpg", 1, b"2"), ("a/S/img000002.jpg", 1, b"3")]
+    files = spark.createDataFrame(rows, "path string, length long, content binary")
+    out = str(tmp_path / "flat")
+    frames.organise_images(files, out)
+    assert set(os.listdir(out)) == {"S_000002.jpg", "reports"}
+    assert _report(spark, out, "collisions") == ["S_000001.jpg"]
+
+
+def test_detection_and_publishing_report_what_they_leave_out(spark, tmp_path):
+    root = data_root("sf0.01")
+    bad = sorted(r["path"] for r in frames.undecodable_frames(spark, root).collect() if r["path"].startswith("footage/"))
+    models.detect_objects(spark, root, output=str(tmp_path / "found"))
+    (run,) = os.listdir(tmp_path / "found" / "reports")
+    found = spark.read.parquet(f"{tmp_path}/found/reports/{run}/quarantine")
+    assert {r["path"] for r in found.collect()} <= set(bad)
+    models.publish_sequences_to_feed(spark, root, reports=str(tmp_path / "feed"))
+    (run,) = os.listdir(tmp_path / "feed" / "reports")
+    rejected = {r["path"] for r in spark.read.parquet(f"{tmp_path}/feed/reports/{run}/rejected").collect()}
+    every = {r["path"] for r in spark.read.parquet(f"{root}/frame_files.parquet").select("path").collect()}
+    assert rejected == set(bad) | {p for p in every if p.startswith("footage/") and p.count("/") == 2 and not p.endswith(".jpg")}
+
+
+def test_model_runs_once_per_frame_when_files_are_written(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    class Counting:
+        """Leaves one file per call."""
+
+        def cache_key(self):
+            return "counting"
+
+        def load(self):
+            import uuid
+
+            def model(rgb):
+                (calls / uuid.uuid4().hex).touch()
+                return rgb[:, :, 0].astype("float64")
+            return model
+
+    maps = models.depth_estimation_job(spark, data_root("sf0.001"), spec=Counting(), output=str(tmp_path / "maps"))
+    n = len(maps.collect())
+    assert n and len(os.listdir(calls)) == n == len(os.listdir(tmp_path / "maps"))
+
+
+def test_unknown_storage_is_refused(spark):
+    rows = spark.createDataFrame([("a", b"1")], "name string, content binary")
+    with pytest.raises(Exception, match="nowhere"):
+        write_named_files(rows, "nowhere://bucket/folder")
 
 
 def test_consolidated_images_are_byte_copies(spark, tmp_path):
