@@ -89,8 +89,10 @@ def _promising(docs: DataFrame, sets: DataFrame) -> DataFrame:
                            .where("a < b").select("token"), "shared-tokens")
     hits = sets.select(F.col("key").alias("hit"), F.explode("tokens").alias("token")).join(
         shared, "token", "left_semi").groupBy("hit").count()
-    keys = sets.join(hits, F.col("key").eqNullSafe(F.col("hit"))).where(
-        F.size("tokens") - F.col("count") <= _own_at_most()).groupBy("set_id").agg(F.min("key").alias("one")).select("one").distinct()
+    # A short text may have no shared token in the tested part, so only the bound decides.
+    tested = sets.select("key", "set_id", "n_tokens", F.size("tokens").alias("tested"))
+    keys = tested.join(hits, F.col("key").eqNullSafe(F.col("hit")), "left").where(
+        F.col("tested") - F.coalesce("count", F.lit(0)) <= _own_at_most()).groupBy("set_id").agg(F.min("key").alias("one")).select("one").distinct()
     chosen = docs.join(keys, F.col("key").eqNullSafe(F.col("one")), "left_semi")
     return tables.stored(_sets(chosen, 1.0).drop("key").dropDuplicates(["set_id"]), "similar-sets")
 

@@ -39,8 +39,8 @@ def test_quality_verdicts(spark):
     assert quality_rules.keep_good(spark, docs, "").columns == docs.columns
 
 
-def test_similar_documents(spark):
-    rows = TEXTS + [(100 + i, PROSE.replace("the", f"the{i}", 1)) for i in range(30)]
+def similar(rows):
+    """Key, number of shingles and smallest linked key of each text, by comparing all pairs."""
     sets = []
     for _, text in rows:
         words = WORDS.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -54,9 +54,19 @@ def test_similar_documents(spark):
     smallest = defaultdict(list)
     for c, (key, _) in zip(component, rows):
         smallest[c].append(key)
-    want = Counter((k, len(s), min((x for x in smallest[c] if x is not None), default=None))
+    return Counter((k, len(s), min((x for x in smallest[c] if x is not None), default=None))
                    for (k, _), s, c in zip(rows, sets, component))
-    assert counted(similar_sets.similar_documents(table(spark, rows)).collect()) == want
+
+
+def test_similar_documents(spark):
+    rows = TEXTS + [(100 + i, PROSE.replace("the", f"the{i}", 1)) for i in range(30)]
+    assert counted(similar_sets.similar_documents(table(spark, rows)).collect()) == similar(rows)
+
+
+def test_short_similar_documents(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(8 + i % 8)) for i in range(300)]
+    rows = [(2 * i + more, text + " more" * more) for i, text in enumerate(texts) for more in (0, 1)]
+    assert counted(similar_sets.similar_documents(table(spark, rows)).collect()) == similar(rows)
 
 
 @pytest.mark.parametrize("batches", [1, 4, 6])
