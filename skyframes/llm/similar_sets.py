@@ -203,7 +203,15 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pipeline stage: of similar documents, keep the one with the smallest id."""
-    found = similar_documents(docs.selectExpr("doc_id as key", "text"))
-    extra = found.where("key != component_id").select("key").distinct()
-    return docs.join(extra, docs["doc_id"] == extra["key"], "left_anti")
+    """Pipeline stage: of similar documents, keep the one with the smallest id.
+
+    Ids may repeat or be null, so rows are numbered. Null ids come last, and the number decides between equal ids.
+    """
+    docs = tables.stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    found = similar_documents(docs.select(F.col("row").alias("key"), "doc.text"))
+    linked = tables.stored(found.where("key != component_id").select(F.col("key").alias("row"), "component_id"), "linked")
+    first = linked.select(F.col("component_id").alias("row"), "component_id").distinct()
+    rows = linked.unionByName(first).join(docs.select("row", "doc.doc_id"), "row")
+    kept = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")).select("kept.row")
+    extra = rows.select("row").join(kept, "row", "left_anti")
+    return docs.join(extra, "row", "left_anti").select("doc.*")

@@ -69,6 +69,16 @@ def test_short_similar_documents(spark):
     assert counted(similar_sets.similar_documents(table(spark, rows)).collect()) == similar(rows)
 
 
+def test_one_of_each_is_kept_whatever_the_ids(spark):
+    third = "Three gulls sat on the roof of the boat house until noon."
+    single = {(1, PROSE): 1, (None, OTHER): 1, (4, third): 1, (None, "a text that resembles no other"): 1, (3, None): 2, (None, ""): 2}
+    rows = [*Counter(single).elements(), (1, PROSE), (2, PROSE + " More"), (None, OTHER), (None, third), (5, third)]
+    docs = table(spark, rows).withColumnsRenamed({"key": "doc_id", "token": "row"})
+    got = similar_sets.keep_one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    assert counted(got.select("doc_id", "text").collect()) == single
+
+
 @pytest.mark.parametrize("batches", [1, 4, 6])
 def test_repeated_passages(spark, batches):
     last = repeated_passages.LAST
