@@ -12,6 +12,7 @@ from skyframes.llm import tables
 WHITE = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‹›„“”‚‘’…–—"
 WINDOW = 5
 
 # Frequent function words of English, French, German and Spanish.
@@ -94,7 +95,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.col("symbols").cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         _repeated_words(words).cast("long").alias("n_repeat_words")).alias("quality"))
 
 

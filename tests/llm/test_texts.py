@@ -39,6 +39,13 @@ def test_quality_verdicts(spark):
     assert quality_rules.keep_good(spark, docs, "").columns == docs.columns
 
 
+def test_stop_words_count_in_any_case_and_next_to_punctuation(spark):
+    rows = [(1, "At noon, (the) boats: «Pas» den, FÜR... -- theatre at"), (2, PROSE.upper())]
+    got = {r["key"]: r["quality"] for r in quality_rules.judge(table(spark, rows)).collect()}
+    assert got[1]["n_stop_words"] == 6
+    assert got[2]["kept"]
+
+
 def similar(rows):
     """Key, number of shingles and smallest linked key of each text, by comparing all pairs."""
     sets = []
