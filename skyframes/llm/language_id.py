@@ -204,11 +204,18 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> DataFrame:
-    """Text and language of at most so many documents per language, chosen by a hash of the id."""
+    """Text and language of at most so many documents per language, chosen by a hash of the id.
+
+    Every task first leaves out most rows of common languages, by the number of documents of
+    each, so that only a few times the sample is moved and ranked.
+    """
     usable = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    return usable.select("doc_id", "text").join(chosen.dropDuplicates(["doc_id"]), "doc_id").select("text", "lang")
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))  # one row per language, as many as the model has
+    place = F.xxhash64("doc_id")
+    likely = F.pmod(place, F.lit(1 << 30)) * F.col("size") < (1 << 30) * (4 * per_language + 100)
+    near = usable.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(likely)
+    order = Window.partitionBy("lang").orderBy(F.pmod(place, F.lit(1 << 30)), "doc_id", "text")
+    return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("text", "lang")
 
 
 def document_languages(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

@@ -90,6 +90,14 @@ def test_languages_of_odd_texts(spark):
     assert language_id.identify(table(spark).limit(0), model).count() == 0
 
 
+def test_the_training_sample_is_bounded(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "b").otherwise("a").alias("lang"),
+                                    F.col("id").cast("string").alias("text"))
+    got = language_id.labelled_sample(docs, 200).groupBy("lang").count().collect()
+    few = docs.where(~language_id.held_out() & (F.col("lang") == "b")).count()
+    assert {r["lang"]: r["count"] for r in got} == {"a": 200, "b": few}
+
+
 def test_held_out_languages(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     known = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
