@@ -118,3 +118,58 @@ def running_sums(df: DataFrame, keys: list[str], order: list[Column], sums: dict
     drop = [_CHUNK, *[f"_o{c}" for c in [_CHUNK, *keys]]]
     drop += [f"_l_{n}" for n in sums] + [f"_c_{n}" for n in sums]
     return out.drop(*drop)
+
+
+def previous(df: DataFrame, keys: list[str], order: list[Column], value: Column, name: str,
+             chunks: int | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` of the row before within ``keys`` by ``order`` (null for the first row)."""
+    w = Window.partitionBy(_CHUNK, *keys).orderBy(*order)
+    r = _chunked(df, keys, order, chunks).withColumn("_value", F.struct(value.alias("v")))
+    last = r.withColumn("_more", F.lead(F.lit(True)).over(w)).filter(F.col("_more").isNull())
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*[F.col(c).alias(f"_o{c}") for c in [_CHUNK, *keys]],
+                        F.last("_value", ignorenulls=True).over(before).alias("_carry"))
+    cond = reduce(lambda a, b: a & b,
+                  [r[_CHUNK] == carry[f"_o{_CHUNK}"]] + [r[k].eqNullSafe(carry[f"_o{k}"]) for k in keys])
+    out = r.withColumn("_local", F.lag("_value").over(w)).join(carry, cond, "inner")
+    return (out.withColumn(name, F.coalesce("_local", "_carry")["v"])
+               .drop(_CHUNK, "_value", "_local", "_carry", *[f"_o{c}" for c in [_CHUNK, *keys]]))
+
+
+def sessions(df: DataFrame, keys: list[str], at: str, gap_s: float, name: str, chunks: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based number of the session within ``keys``.
+
+    A row whose time ``at`` is ``gap_s`` seconds or more after the one before begins a
+    new session. Each chunk numbers its own sessions; whether its first one goes on from
+    the chunk before follows from one row per chunk with its first and last time.
+    """
+    gap = int(gap_s * 1_000_000)
+    w = Window.partitionBy(_CHUNK, *keys).orderBy(at)
+    apart = F.unix_micros(at) - F.unix_micros(F.lag(at).over(w))
+    r = _chunked(df, keys, [F.col(at)], chunks).withColumn("_new", F.coalesce((apart >= gap).cast("long"), F.lit(0)))
+    r = r.withColumn("_inner", F.sum("_new").over(w))
+    spans = r.groupBy(_CHUNK, *keys).agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.max("_inner").alias("_more"))
+    in_order = Window.partitionBy(*keys).orderBy(_CHUNK)
+    joins = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order)) < gap
+    spans = spans.withColumn("_opens", F.when(joins, F.lit(0)).otherwise(F.lit(1)))
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = spans.select(*[F.col(c).alias(f"_o{c}") for c in [_CHUNK, *keys]],
+                         (F.sum(F.col("_opens") + F.col("_more")).over(upto) - F.col("_more")).alias("_base"))
+    cond = reduce(lambda a, b: a & b,
+                  [r[_CHUNK] == spans[f"_o{_CHUNK}"]] + [r[k].eqNullSafe(spans[f"_o{k}"]) for k in keys])
+    return r.join(spans, cond, "inner").withColumn(name, F.col("_base") + F.col("_inner")).drop(
+        _CHUNK, "_new", "_inner", "_base", *[f"_o{c}" for c in [_CHUNK, *keys]])
+
+
+def share_reached(values: DataFrame, keys: list[str], value: str, percent: int, name: str) -> DataFrame:
+    """Per group, the smallest ``value`` that at least ``percent`` of its rows do not exceed.
+
+    This is exact. Rows are counted per value first, and the counts are added up in chunks, so no
+    task holds a whole group.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(*[F.col(k).alias(f"_t{k}") for k in keys]).agg(F.sum("_n").alias("_all"))
+    upto = running_sums(counts, keys, [F.col(value)], {"_upto": F.col("_n")})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_t{k}")) for k in keys])
+    return upto.join(totals, same).filter(F.col("_upto") * 100 >= F.col("_all") * percent) \
+        .groupBy(*keys).agg(F.min(value).alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyframes.operators import feeds
 from skyframes.sources.tables import read_table
@@ -37,6 +38,18 @@ FROM (SELECT topic, "partition", "timestamp",
 GROUP BY topic, "partition"
 """
 
+FEED_LATENCY_SQL = """
+WITH c AS (SELECT topic, "partition", "offset", min(committed_at) AS done FROM detection_commits GROUP BY ALL),
+l AS (SELECT r.topic, date_trunc('minute', r."timestamp") AS minute,
+             (epoch_us(c.done) - epoch_us(r."timestamp")) / 1e6 AS late
+      FROM feed_records r LEFT JOIN c
+        ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" = c."offset"
+      WHERE r.topic IN (SELECT topic_in FROM routes))
+SELECT topic, minute, count(*) AS n_records, count(late) AS n_committed, avg(late) AS avg_latency_s,
+       quantile_disc(late, 0.95) AS p95_latency_s, max(late) AS max_latency_s
+FROM l GROUP BY topic, minute
+"""
+
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_records")
@@ -60,3 +73,10 @@ def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_frames_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """Cheap estimate of distinct frames per feed and hour."""
     return feeds.approx_frames_per_hour(_records(spark, root))
+
+
+def feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How far each routed feed's detection output lags behind its camera, per minute."""
+    routed = _records(spark, root).join(F.broadcast(read_table(spark, root, "routes").select(F.col("topic_in").alias("topic"))),
+                                        "topic", "left_semi")
+    return feeds.latency(routed, read_table(spark, root, "detection_commits"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframes.operators import boxes
+from skyframes.operators import boxes, tracks
 from skyframes.sources.annotations import (annotation_quarantine, parse_annotation_lines,
                                            read_annotations as _read_annotations,
                                            whole_sequence_lines)
@@ -130,6 +130,22 @@ SELECT file_name, sum(n) AS n_lines,
 FROM r GROUP BY file_name
 """
 
+VEHICLE_TRACKS_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM ({KEPT_SQL})),
+p AS (SELECT seq_id, target_id, frame_no, avg(x + w / 2) AS cx, avg(y + h / 2) AS cy
+      FROM b GROUP BY seq_id, target_id, frame_no),
+m AS (SELECT *, sqrt(pow(cx - lag(cx) OVER t, 2) + pow(cy - lag(cy) OVER t, 2)) AS way
+      FROM p WINDOW t AS (PARTITION BY seq_id, target_id ORDER BY frame_no)),
+c AS (SELECT seq_id, target_id, category - 1 AS class_id FROM b GROUP BY seq_id, target_id, category
+      QUALIFY row_number() OVER (PARTITION BY seq_id, target_id ORDER BY count(*) DESC, category) = 1)
+SELECT m.seq_id, m.target_id, c.class_id, min(frame_no) AS first_frame, max(frame_no) AS last_frame,
+       count(*) AS n_frames, (max(frame_no) - min(frame_no)) / 20 AS seconds,
+       arg_max(cx, frame_no) - arg_min(cx, frame_no) AS move_x,
+       arg_max(cy, frame_no) - arg_min(cy, frame_no) AS move_y, coalesce(sum(way), 0) AS path_px
+FROM m JOIN c ON m.seq_id = c.seq_id AND m.target_id = c.target_id
+GROUP BY ALL
+"""
+
 
 def _gt_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "gt_lines").select("file_name", "line")
@@ -209,6 +225,11 @@ def duplicate_annotation_report(spark: SparkSession, root: str) -> DataFrame:
     return boxes.duplicate_keys(annotations(spark, root))
 
 
+def vehicle_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each annotated vehicle's time in view and way through the picture."""
+    return tracks.vehicle_tracks(kept_boxes(spark, root))
+
+
 def quality_summary(lines: DataFrame) -> DataFrame:
     """Per whole-sequence file: all, invalid, dropped, flagged, repeated and unknown-class lines.
 

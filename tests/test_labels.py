@@ -14,6 +14,7 @@ CASES = [
     ("vehicles_by_class", labels.VEHICLES_BY_CLASS_SQL),
     ("top_crowded_frames", labels.TOP_CROWDED_FRAMES_SQL),
     ("duplicate_annotation_report", labels.DUPLICATE_ANNOTATION_REPORT_SQL),
+    ("vehicle_tracks", labels.VEHICLE_TRACKS_SQL),
     ("annotation_quality_summary", labels.ANNOTATION_QUALITY_SUMMARY_SQL),
 ]
 
