@@ -224,27 +224,35 @@ def perlin3(x: np.ndarray, y: np.ndarray, z: np.ndarray, perm: np.ndarray) -> np
         hsh = perm[perm[perm[(xi + ox) & 255] + ((yi + oy) & 255)] + ((zi + oz) & 255)]
         return grad(hsh, xf - ox, yf - oy, zf - oz)
 
-    x00 = corner(0, 0, 0) + u * (corner(1, 0, 0) - corner(0, 0, 0))
-    x10 = corner(0, 1, 0) + u * (corner(1, 1, 0) - corner(0, 1, 0))
-    x01 = corner(0, 0, 1) + u * (corner(1, 0, 1) - corner(0, 0, 1))
-    x11 = corner(0, 1, 1) + u * (corner(1, 1, 1) - corner(0, 1, 1))
+    def edge(oy, oz):
+        near = corner(0, oy, oz)
+        return near + u * (corner(1, oy, oz) - near)
+
+    x00, x10, x01, x11 = edge(0, 0), edge(1, 0), edge(0, 1), edge(1, 1)
     y0 = x00 + v * (x10 - x00)
     y1 = x01 + v * (x11 - x01)
     return y0 + w * (y1 - y0)
 
 
+NOISE_ROWS = 16  # rows worked on at once, so that they stay in the processor's cache
+
+
 def fog_noise(depth: np.ndarray, seed: int) -> np.ndarray:
     """Three octaves of 8-bit Perlin noise over (x, y, depth), combined as (p1 + p2/2 + p3/4)/3."""
     rng = np.random.default_rng(seed)
     perm = np.tile(rng.permutation(256), 2)
     h, w = depth.shape
-    ys, xs = np.mgrid[0:h, 0:w].astype(np.float64)
+    ys, xs = np.arange(h, dtype=np.float64)[:, None], np.arange(w, dtype=np.float64)[None, :]
     d = np.nan_to_num(depth.astype(np.float64))
-    octaves = []
-    for scale, offset in ((1 / 130.0, 1.0), (1 / 60.0, 0.5), (1 / 10.0, 1.2)):
-        v = perlin3(xs * scale, ys * scale, d * scale, perm)
-        octaves.append(np.clip(np.floor((v + offset) * 128.0), 0, 255))
-    return (octaves[0] + octaves[1] / 2 + octaves[2] / 4) / 3
+    out = np.empty((h, w))
+    for top in range(0, h, NOISE_ROWS):
+        rows = slice(top, top + NOISE_ROWS)
+        octaves = []
+        for scale, offset in ((1 / 130.0, 1.0), (1 / 60.0, 0.5), (1 / 10.0, 1.2)):
+            v = perlin3(xs * scale, ys[rows] * scale, d[rows] * scale, perm)
+            octaves.append(np.clip(np.floor((v + offset) * 128.0), 0, 255))
+        out[rows] = (octaves[0] + octaves[1] / 2 + octaves[2] / 4) / 3
+    return out
 
 
 # Fog geometry: vertical field of view (degrees), camera height, haze and fog tops (m).

@@ -197,7 +197,7 @@ def add_snow(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFr
                                                          "visibility", "content")
 
 
-_SUFFIX = {"fog": "-fsyn.jpg", "rain": "-rsyn.jpg", "snow": "-ssyn.jpg"}
+OUTPUT_SUFFIX = {"fog": "-fsyn.jpg", "rain": "-rsyn.jpg", "snow": "-ssyn.jpg"}
 
 
 def augmentation_job(spark: SparkSession, root: str, effect: str, seed: int = DEFAULT_SEED,
@@ -214,7 +214,7 @@ def augmentation_job(spark: SparkSession, root: str, effect: str, seed: int = DE
     planned = _planned(spark, root, effect, seed, selected, keep=("flat_name",))
     rendered = augment.apply_weather(planned, effect, seed, canvas, keep=["flat_name"])
     out = rendered.select(
-        F.concat(F.regexp_replace("flat_name", r"\.[^./]*$", ""), F.lit(_SUFFIX[effect])).alias("output_name"),
+        F.concat(F.regexp_replace("flat_name", r"\.[^./]*$", ""), F.lit(OUTPUT_SUFFIX[effect])).alias("output_name"),
         "height", "width", "illumination", "visibility", "fog_colour", "content")
     if output:
         out = computed_once(out, "rendered")

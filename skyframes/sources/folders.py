@@ -77,7 +77,7 @@ def _npy_row(row: dict):
     if arr.ndim != 2:
         return
     yield {"depth_key": key, "height": int(arr.shape[0]), "width": int(arr.shape[1]),
-           "depth": arr.astype(np.float32).reshape(-1).tolist()}
+           "depth": arr.astype(np.float32).reshape(-1)}
 
 
 def read_depth_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Model jobs with the classical baseline models: shapes, names and laws."""
 
 import os
+import uuid
+from functools import partial
 
 import numpy as np
 import pytest
 
 from skyframes.functions.keys import key_to_counter
+from skyframes.operators import inference
+from skyframes.operators.arrow import map_stream
 from skyframes.operators.models import BaselineDetector, loaded
 from skyframes.pixels import png
 from skyframes.plans import models
@@ -139,13 +143,64 @@ def test_onnx_disparity_model_runs_on_executors(spark):
         assert np.allclose(np.array(rows[fid]["depth"]), want.reshape(-1), rtol=1e-5)
 
 
-def test_large_inputs_are_spread_over_more_partitions(spark, tmp_path, monkeypatch):
+def test_large_inputs_are_spread_over_more_partitions(spark, tmp_path):
     from skyframes.operators import arrow
 
     spark.range(100_000).write.parquet(str(tmp_path / "rows"))
     rows = spark.read.parquet(str(tmp_path / "rows"))
     few = arrow.spread(rows, "id").rdd.getNumPartitions()
     assert few == 3 * spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(arrow, "PARTITION_BYTES", 10_000)
-    assert arrow.spread(rows, "id").rdd.getNumPartitions() > few
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert arrow.spread(spark.read.parquet(str(tmp_path / "rows")), "id").rdd.getNumPartitions() > few
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert arrow.spread(spark.createDataFrame([(1,)], "id long"), "id").rdd.getNumPartitions() == few
+
+
+def _counted_detector(folder):
+    """One made-up box per frame; every call notes how many frames it got."""
+
+    def one(rgb):
+        return [{"class_id": 0, "score": 0.5 + rgb[0, 0, 0] / 1000, "x1": 0, "y1": 0, "x2": rgb.shape[1], "y2": 2}]
+
+    def many(frames):
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+            file.write(str(len(frames)))
+        return [one(rgb) for rgb in frames]
+
+    class Spec:
+        def cache_key(self):
+            return f"counted:{folder}"
+
+        def load(self):
+            one.many = many
+            return one
+
+    return Spec()
+
+
+def test_a_detector_gets_several_frames_in_one_call(spark, tmp_path):
+    frames = [(f"f{i}", png.encode(np.full((4, 5 + i % 3, 3), i, np.uint8)) if i % 7 else b"no image") for i in range(40)]
+    table = spark.createDataFrame(frames, "frame_id string, content binary").coalesce(1)
+    detect = partial(inference._detect_rows, spec=_counted_detector(str(tmp_path)), min_score=0.25, iou=0.45)
+    got = map_stream(table, detect, inference.DETECTION_DDL).collect()
+    assert {(r["frame_id"], round(r["score"], 6), r["x2"]) for r in got} == {
+        (f"f{i}", round(0.5 + i / 1000, 6), 5 + i % 3) for i in range(40) if i % 7}
+    assert [int(p.read_text()) for p in tmp_path.iterdir()] == [34]
+
+
+def test_a_well_split_scan_is_not_shuffled_for_a_model(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    rows = [(f"f{i}", draw.integers(0, 256, 20_000, dtype=np.uint8).tobytes()) for i in range(200)]
+    spark.createDataFrame(rows, "frame_id string, content binary").repartition(40).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    shuffles = lambda: "Exchange" in inference.detect_objects(table, BaselineDetector())._jdf.queryExecution().executedPlan().toString()
+    assert shuffles()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert not shuffles()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
