@@ -84,29 +84,14 @@ def pending_frames(spark: SparkSession, root: str, effect: str = "rainy") -> Dat
     return keyed.join(done, keyed["_done_path"] == done["path"], "left_anti").select("frame_id", "output_name")
 
 
-def draw_assets(frames: DataFrame, assets: DataFrame, kind: str, seed: int, id_col: str = "frame_id",
-                purpose: str = "asset") -> DataFrame:
-    """Each frame draws one asset of ``kind`` uniformly with replacement (hashed, reproducible).
-
-    Assets are joined by number. Spark broadcasts them when their measured size is
-    small; otherwise its skew handling splits assets that many frames draw.
-    """
-    of_kind = assets.filter(F.col("kind") == kind)
-    n = of_kind.count()
-    if n == 0:
-        return frames.withColumn("asset_file", F.lit(None).cast("string")).limit(0)
-    pick = (F.floor(draws.uniform(seed, f"{purpose}:{kind}", F.col(id_col)) * n) + 1).cast("int")
-    ranked = rank_within(of_kind.select("file_name", "content"), [], [F.col("file_name")], "_no") \
-        .withColumn("_no", F.col("_no").cast("int"))
-    drawn = frames.withColumn("_no", pick)
-    return drawn.join(ranked.withColumnRenamed("content", "asset_content"), "_no").drop("_no") \
-        .withColumnRenamed("file_name", "asset_file")
-
-
 def pair_random_asset(spark: SparkSession, root: str, kind: str = "style", seed: int = DEFAULT_SEED) -> DataFrame:
-    """One uniformly drawn style image (or streak mask) per frame."""
+    """One uniformly drawn style image (or streak mask) per frame, reproducibly, with replacement."""
     cat = frame_source.frame_catalogue(_files(spark, root).select("path")).select("frame_id")
-    return draw_assets(cat, read_table(spark, root, "style_assets"), kind, seed).select("frame_id", "asset_file")
+    names = read_table(spark, root, "style_assets").filter(F.col("kind") == kind).select(F.col("file_name").alias("asset_file"))
+    numbered = rank_within(names, [], [F.col("asset_file")], "_no")
+    n = numbered.count()
+    pick = F.floor(draws.uniform(seed, f"asset:{kind}", F.col("frame_id")) * n) + 1
+    return cat.withColumn("_no", pick).join(numbered, "_no").select("frame_id", "asset_file")
 
 
 def classified_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from skyframes.operators import boxes, dataset
 from skyframes.plans import labels as label_plans
 from skyframes.plans.labels import KEPT_SQL, LABELS_PER_FRAME_SQL
 from skyframes.sources import frames as frame_source
-from skyframes.sources.files import write_named_files, write_reports
+from skyframes.sources.files import computed_once, write_named_files, write_reports
 from skyframes.sources.tables import read_table
 
 DEFAULT_TRAIN = 30000
@@ -88,6 +88,21 @@ FROM (SELECT printf('%s_%06d', seq_id, frame_no) AS frame_id, category - 1 AS cl
 JOIN ({SPLIT_DATASET_JOB_SQL}) s ON b.frame_id = s.frame_id
 """
 
+# Clear frames and finished weather copies, each with the split and boxes of its frame.
+WEATHER_TRAINING_SET_SQL = f"""
+WITH i AS (
+  SELECT path, frame_id, 'clear' AS effect FROM ({CATALOGUE_SQL})
+  UNION ALL
+  SELECT f.path, left(name, length(name) - length(suffix)) AS frame_id, e.effect
+  FROM (SELECT path, length, split_part(path, '/', 2) AS effect, substr(path, length('out/' || split_part(path, '/', 2) || '/') + 1) AS name
+        FROM finished_files WHERE starts_with(path, 'out/')) f
+  JOIN (VALUES ('rainy', '_rgan.jpg'), ('snowy', '_rgan.jpg'), ('fog', '-fsyn.jpg'), ('rain', '-rsyn.jpg'),
+               ('snow', '-ssyn.jpg')) e(effect, suffix) ON f.effect = e.effect AND ends_with(f.name, e.suffix)
+  WHERE f.length > 0)
+SELECT i.path, i.frame_id, i.effect, s.split, l.boxes
+FROM i JOIN ({SPLIT_DATASET_JOB_SQL}) s ON i.frame_id = s.frame_id JOIN ({LABELS_PER_FRAME_SQL}) l ON i.frame_id = l.frame_id
+"""
+
 
 def _catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Frame files by frame id, path form only (no decoding needed to pair)."""
@@ -188,6 +203,42 @@ def prepare_training_set(spark: SparkSession, root: str, train_n: int = DEFAULT_
     return joined.select("frame_id", "split", F.inline("boxes"))
 
 
+def weather_copies(finished: DataFrame) -> DataFrame:
+    """Finished images of every effect with their frame_id; other files have no row."""
+    named = finished.select("path", "length", F.regexp_extract("path", r"^out/([^/]+)/", 1).alias("effect"))
+    suffix = F.create_map(*[F.lit(x) for effect, (_, end) in dataset.EFFECT_SUFFIX.items() for x in (effect, end)])[F.col("effect")]
+    start = F.length("effect") + len("out//") + 1
+    return named.filter(F.col("path").endswith(suffix)).withColumn(
+        "frame_id", F.substring("path", start, F.length("path") - start - F.length(suffix) + 1))
+
+
+def weather_training_set(spark: SparkSession, root: str, train_n: int = DEFAULT_TRAIN, test_n: int = DEFAULT_TEST,
+                         seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+    """Clear frames and their finished weather copies; all images of a frame share its split and boxes.
+
+    With ``output``, writes a label file per image as ``<split>/labels/<effect>/<image name>.txt``, so
+    rainy and snowy copies of one name keep apart, and as ``reports`` the ``empty_copies`` and the
+    ``copies_without_labels``.
+    """
+    assigned = dataset.exact_split(candidates(spark, root), train_n, test_n, seed)
+    labelled = assigned.join(label_plans.frame_labels(spark, root).select("frame_id", "boxes"), "frame_id")
+    copies = weather_copies(read_table(spark, root, "finished_files"))
+    images = _catalogue(spark, root).select("path", "frame_id", F.lit("clear").alias("effect")).unionByName(
+        copies.filter("length > 0").select("path", "frame_id", "effect"))
+    rows = images.join(labelled, "frame_id").select("path", "frame_id", "effect", "split", "boxes")
+    if output:
+        rows = computed_once(rows, "weather-training-set")
+        stem = F.regexp_replace(F.substring_index("path", "/", -1), r"\.[^.]*$", "")
+        # Clear frames of all sequences share names such as img000001, so theirs follow the frame.
+        named = rows.select(F.concat_ws("/", "split", F.lit("labels"), "effect", F.when(F.col("effect") == "clear", F.col("frame_id")).otherwise(stem))
+                            .alias("frame_id"), "boxes")
+        write_named_files(boxes.label_file_text(named).select(
+            F.col("file_name").alias("name"), F.encode("text", "UTF-8").alias("content")), output)
+        write_reports(output, {"empty_copies": copies.filter("length = 0").select("path"),
+                               "copies_without_labels": copies.join(assigned, "frame_id", "left_anti").select("path", "frame_id")})
+    return rows
+
+
 def near_train(assigned: DataFrame, window: int) -> DataFrame:
     """Per (seq_id, split) of test and val frames: how many have a train frame within ``window`` frames.
 

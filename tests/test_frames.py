@@ -17,6 +17,7 @@ CASES = [
     (dataset.split_counts, dataset.SPLIT_COUNTS_SQL),
     (dataset.split_by_sequence, dataset.SPLIT_BY_SEQUENCE_SQL),
     (dataset.prepare_training_set, dataset.PREPARE_TRAINING_SET_SQL),
+    (dataset.weather_training_set, dataset.WEATHER_TRAINING_SET_SQL),
 ]
 
 
@@ -101,3 +102,24 @@ def test_clips_hold_their_own_frames(spark):
     for clip in frames.assemble_clips(spark, root).collect():
         assert {(number[clip["seq_id"], n] - 1) // 100 for n in clip["file_names"]} == {clip["clip_no"] - 1} or \
             {(number[clip["seq_id"], n] - 1) // 100 for n in clip["file_names"]} == {clip["clip_no"]}
+
+
+def test_weather_copies_keep_their_own_label_files(spark, tmp_path):
+    root = data_root("sf0.001")
+    out = tmp_path / "set"
+    frame = dataset.candidates(spark, root).agg(F.min("frame_id")).first()[0]
+    (tmp_path / "tables").mkdir()
+    for name in ("gt_lines", "frame_files"):
+        (tmp_path / "tables" / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    paths = [(f"out/rainy/{frame}_rgan.jpg", 5), (f"out/snowy/{frame}_rgan.jpg", 5), (f"out/fog/{frame}-fsyn.jpg", 0),
+             (f"out/rain/{frame}_rgan.jpg", 5), (f"out/Snow/{frame}-ssyn.jpg", 5), ("out/snow/M9999_000001-ssyn.jpg", 5)]
+    spark.createDataFrame(paths, "path string, length long").write.parquet(f"{tmp_path}/tables/finished_files.parquet")
+    rows = dataset.weather_training_set(spark, str(tmp_path / "tables"), output=str(out)).filter(F.col("frame_id") == frame).collect()
+    assert sorted(r["effect"] for r in rows) == ["clear", "rainy", "snowy"]
+    assert len({(r["split"], str(r["boxes"])) for r in rows}) == 1
+    texts = [(out / rows[0]["split"] / "labels" / name).read_text() for name in (
+        f"clear/{frame}.txt", f"rainy/{frame}_rgan.txt", f"snowy/{frame}_rgan.txt")]
+    assert len(set(texts)) == 1 and texts[0].count("\n") == len(rows[0]["boxes"])
+    reports = lambda name: [r["path"] for r in spark.read.parquet(f"{out}/reports/run=*/{name}").collect()]
+    assert reports("empty_copies") == [f"out/fog/{frame}-fsyn.jpg"]
+    assert reports("copies_without_labels") == ["out/snow/M9999_000001-ssyn.jpg"]
