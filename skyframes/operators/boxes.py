@@ -78,7 +78,7 @@ def label_file_text(per_frame: DataFrame) -> DataFrame:
     return per_frame.select(
         F.concat("frame_id", F.lit(".txt")).alias("file_name"),
         F.size("boxes").cast("int").alias("n_lines"),
-        text.alias("text"))
+        F.when(F.size("boxes") > 0, text).otherwise("").alias("text"))
 
 
 def vehicles_by_class(kept: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframes.operators import feeds
+from skyframes.sources.files import write_named_files, write_reports
 from skyframes.sources.tables import read_table
+from skyframes.streaming.feeds import judged_deliveries
 
 # Counter of a 4-byte big-endian key.
 _COUNTER_SQL = "TRY_CAST('0x' || hex(key) AS UBIGINT)"
@@ -80,3 +82,19 @@ def feed_latency(spark: SparkSession, root: str) -> DataFrame:
     routed = _records(spark, root).join(F.broadcast(read_table(spark, root, "routes").select(F.col("topic_in").alias("topic"))),
                                         "topic", "left_semi")
     return feeds.latency(routed, read_table(spark, root, "detection_commits"))
+
+
+def archive_feed_footage(spark: SparkSession, root: str, gap_s: float = 60, output: str | None = None) -> DataFrame:
+    """What the drones sent as footage files: a folder per flight, frames in order, repeated deliveries once.
+
+    Only places and times are sorted; each frame's bytes are joined to its path at the end. With
+    ``output``, writes them there, and the records that are no image as ``bad_records`` in its ``reports``.
+    """
+    records = _records(spark, root)
+    frames, bad = feeds.footage_frames(judged_deliveries(records), gap_s)
+    files = frames.join(records.select("topic", "partition", "offset", F.col("value").alias("content")), ["topic", "partition", "offset"]) \
+        .select("path", "modification_time", F.length("content").cast("bigint").alias("length"), "content")
+    if output:
+        write_named_files(files.select(F.col("path").alias("name"), "content"), output)
+        write_reports(output, {"bad_records": bad})
+    return files
