@@ -11,6 +11,8 @@ short to tell a leak from chance, and are not searched.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -112,6 +114,16 @@ def search(raw: np.ndarray, offsets: np.ndarray, known: Passages) -> list[tuple[
     return [(d, i, cost) for (d, i), cost in found.items()]
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[Passages, pa.DataType]]:
+    """The benchmark in indexed blocks of bounded size, with the type of its ids."""
+    items = benchmark.select("item_id", "text").where(F.octet_length("text") >= Q).distinct()
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        if len(own):
+            yield index(own["item_id"].to_pylist(), own["text"].to_pylist()), own["item_id"].type
+
+
 def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``key``, ``item_id`` and ``edits`` for every benchmark passage in a document.
 
@@ -119,10 +131,7 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     against all whole documents. Null and empty texts hold nothing and are found nowhere.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.select("item_id", "text").where(F.octet_length("text") >= Q).distinct()
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    item_kind, key_kind = dict(items.dtypes)["item_id"], dict(docs.dtypes)["key"]
-    schema = f"key {key_kind}, item_id {item_kind}, edits int"
+    schema = f"key {dict(docs.dtypes)['key']}, item_id {dict(benchmark.dtypes)['item_id']}, edits int"
 
     def searcher(known: Passages, kind: pa.DataType):
         def run(batches):
@@ -135,14 +144,28 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         ["key", "item_id", "edits"])
         return run
 
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        if len(own):
-            known = index(own["item_id"].to_pylist(), own["text"].to_pylist())
-            part = docs.select("key", "text").mapInArrow(searcher(known, own["item_id"].type), schema)
-            found = part if blocks == 1 else found.unionByName(part)
-    return found
+    parts = [docs.select("key", "text").mapInArrow(searcher(*block), schema) for block in _blocks(benchmark)]
+    return reduce(DataFrame.unionByName, parts) if parts else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, with all their columns.
+
+    Every row is judged by its own text alone, so rows with a null or repeated id are safe next to a leaked one.
+    """
+    ship_package(docs.sparkSession)
+
+    def keeper(known: Passages):
+        def run(batches):
+            for batch in textbytes.pieces(batches):
+                clean = np.ones(batch.num_rows, bool)
+                clean[[d for d, _, _ in search(*textbytes.utf8(batch.column("text")), known)]] = False
+                yield batch.filter(pa.array(clean))
+        return run
+
+    for known, _ in _blocks(benchmark):
+        docs = docs.mapInArrow(keeper(known), docs.schema)
+    return docs
 
 
 def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -153,5 +176,4 @@ def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: drop the documents that hold a benchmark passage."""
-    leaks = find(docs.selectExpr("doc_id as key", "text"), tables.read(spark, root, "benchmark")).select("key").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["key"]), "left_anti")
+    return without_leaks(docs, tables.read(spark, root, "benchmark"))

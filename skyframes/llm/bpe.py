@@ -72,22 +72,26 @@ class WordBpe:
             self.reach[token[:3]] = max(self.reach.get(token[:3], 2), len(token))
         self.symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
         self.known: dict[str, tuple[str, str]] = {}
-        self.encoded = {t: [i] for t, i in self.special.items()}
+        self.encoded = self._marked()
+
+    def _marked(self) -> dict[str, list[int]]:
+        """Special tokens under names with a space in front, which no ordinary word can have."""
+        return {" " + t: [i] for t, i in self.special.items()}
 
     def chunks(self, text: str) -> list[str]:
-        """Normalized text between white space, and special tokens as they stand."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
+        """Normalized text between white space; special tokens, found in the text as it came, begin with a space."""
         if not self.cut.search(text):
             return self._plain(text)
         out, at = [], 0
         for m in self.cut.finditer(text):
             out += self._plain(text[at:m.start()])
-            out.append(m[0])
+            out.append(" " + m[0])
             at = m.end()
         return out + self._plain(text[at:])
 
     def _plain(self, text: str) -> list[str]:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
         text = text.replace("Σ", "σ").lower()  # sigma has no special form at word ends
         return self.words(text) if self.separators(text) else text.split()
 
@@ -180,10 +184,9 @@ class WordBpe:
         split = [self.chunks(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.encoded.clear()
-            self.encoded.update((t, [i]) for t, i in self.special.items())
+            self.encoded = self._marked()
         new = [c for c in set(chain.from_iterable(split)) if c not in self.known]
-        inside = [[c] if c in self.special else self.words(c) for c in new]
+        inside = [[c] if c[0] == " " else self.words(c) for c in new]
         self.learn([w for w in set(chain.from_iterable(inside)) if w not in self.encoded])
         encoded, numbers, names = self.encoded, self.numbers, self.names
         for c, ws in zip(new, inside):

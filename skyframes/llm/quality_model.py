@@ -17,7 +17,6 @@ from skyframes.llm.quality_rules import STOP_WORDS
 from skyframes.session import ship_package
 
 TRAIN_PER_CLASS = 4000
-TRAIN_PASSAGES = 400  # of one training document; longer ones are thinned evenly, for training only
 PASSAGE_WORDS = 64
 LOOK_BACK = 12
 THRESHOLD = 0.3
@@ -120,12 +119,7 @@ class AttentionModel:
 def _bags(batches):
     for batch in textbytes.pieces(batches):
         x, bags = passages(batch.column("text"))
-        ends = np.cumsum(bags)
-        rows = []
-        for end, n in zip(ends, bags):
-            own = x[end - n:end]
-            own = own if n <= TRAIN_PASSAGES else own[np.linspace(0, n - 1, TRAIN_PASSAGES).astype(int)]
-            rows.append(own.astype(np.float32).tobytes())
+        rows = [own.astype(np.float32).tobytes() for own in np.split(x, np.cumsum(bags)[:-1])]
         yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary())], ["label", "bag"])
 
 

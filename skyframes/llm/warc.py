@@ -28,7 +28,7 @@ BLOCK = 1 << 18
 SPLIT_BYTES = 32 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-          "payload_digest string, payload binary")
+          "payload_digest string, payload binary, record_id string")
 
 
 def digest(payload: bytes) -> str:
@@ -111,7 +111,7 @@ def _member(source: _Source, header_only: bool = False) -> bytes | None:
         while not unpack.eof:
             if used == len(source.data) and not source.more():
                 return None
-            out.append(unpack.decompress(source.data[used:]))
+            out.append(unpack.decompress(source.data[used:], 8 if header_only else 0))  # damage further on is no matter yet
             used = len(source.data)
             if header_only and sum(map(len, out)) >= 8:
                 return b"".join(out)
@@ -144,32 +144,47 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _page(reference: str | None) -> int | None:
+    """The page id in a record id that this module wrote; null for records of other archives."""
     number = (reference or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    return int(number) if number.lstrip("-").isdecimal() else None
 
 
 def parse(raw: bytes) -> tuple:
-    """A decoded record as a row of the reader's table; a response's digest is computed anew."""
+    """A decoded record as a row of the reader's table; a stored payload's digest is computed anew.
+
+    Records other than responses and revisits have their whole block as payload.
+    """
     head, _, block = raw.partition(b"\r\n\r\n")
     warc = _fields(head)
-    http, _, payload = block[:int(warc["content-length"])].partition(b"\r\n\r\n")
-    revisit = warc["warc-type"] == "revisit"
-    return (_page(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"], _page(warc.get("warc-refers-to")),
-            int(_fields(http)["content-length"]) if revisit else len(payload),
-            warc["warc-payload-digest"].removeprefix("sha1:") if revisit else digest(payload), None if revisit else payload)
+    kind, block = warc.get("warc-type"), block[:int(warc.get("content-length", len(block)))]
+    http, _, payload = block.partition(b"\r\n\r\n") if kind in ("response", "revisit") else (b"", b"", block)
+    revisit = kind == "revisit"
+    stored = warc.get("warc-payload-digest")
+    return (_page(warc.get("warc-record-id")), warc.get("warc-target-uri"), kind, _page(warc.get("warc-refers-to")),
+            int(_fields(http).get("content-length", 0)) if revisit else len(payload),
+            (stored and stored.removeprefix("sha1:")) if revisit else digest(payload), None if revisit else payload, warc.get("warc-record-id"))
 
 
 def records(path: str, begin: int, end: int) -> Iterator[tuple]:
-    """The records that start in the byte range [begin, end) of an archive."""
+    """The records that start in the byte range [begin, end) of an archive.
+
+    A record that does not decode is reported as ``damaged``, with its place as record id, and reading goes on
+    with the next sound one.
+    """
     storage, name = fs.FileSystem.from_uri(path)
     with storage.open_input_file(name) as file:
         source = _Source(file, begin)
         found = _first(source, end)
         while found and source.at < end:
+            at = source.at
             raw = _member(source)
-            if raw is None:
-                return
-            yield parse(raw)
+            if raw is not None:
+                yield parse(raw)
+                continue
+            if source.at > at or source.data:
+                yield None, None, "damaged", None, 0, None, None, f"{path}@{at}"
+            source.skip(1)
+            found = _first(source, end)
 
 
 def read(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -195,7 +210,7 @@ def read(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
 
 def _table(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string())
     names = [f.split()[0] for f in RECORD.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names)
 

@@ -1,5 +1,6 @@
 """Archives and URL rules on invented rows; held-out accuracy of the text classifiers."""
 
+import gzip
 import os
 
 import pytest
@@ -13,7 +14,7 @@ def test_archives_round_trip(spark, tmp_path, split_bytes):
     rows = [(1, "http://a", b"same"), (2, None, b"same"), (2, "http://b\nc", b"same"), (3, "http://d", b""), (4, "http://e", b""),
             (None, "http://f", b"alone"), (None, "http://g", b"same"), (5, "http://h", "long é ".encode() * 9000 + b"\x1f\x8b\x08")]
     pages = spark.createDataFrame(rows, "page_id long, url string, payload binary").repartition(2)
-    got = warc.read(warc.write(pages, str(tmp_path)), split_bytes).collect()
+    got = warc.read(warc.write(pages, str(tmp_path)), split_bytes).drop("record_id").collect()
     last = {b"same": 2, b"": 4, b"alone": None, rows[-1][2]: 5}
     want = []
     for page, url, payload in rows:
@@ -24,6 +25,31 @@ def test_archives_round_trip(spark, tmp_path, split_bytes):
     assert sorted(map(plain, got)) == sorted(map(plain, want))
 
 
+def _member(kind, name, body):
+    return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+
+
+@pytest.mark.parametrize("split_bytes", [60, 1 << 20])
+def test_foreign_and_damaged_archives(spark, tmp_path, split_bytes):
+    page = b"HTTP/1.1 200 OK\r\n\r\n" + bytes(range(256)) * 40
+    members = [_member("warcinfo", "<urn:uuid:1>", b"software: other"), _member("response", "<urn:uuid:2>", page),
+               _member("response", "<urn:uuid:3>", page), _member("response", "<urn:uuid:4>", page)]
+    members[2] = members[2][:90] + b"\xff" * 30 + members[2][120:]  # deliberately damaged
+    members.append(members[1][:-60])  # and cut short
+    (tmp_path / "a.gz").write_bytes(b"".join(members))
+    files = spark.createDataFrame([(f"{tmp_path}/a.gz", sum(map(len, members)))], "path string, size long")
+    got = {r["record_id"]: (r["record_type"], r["payload_bytes"], r["page_id"]) for r in warc.read(files, split_bytes).collect()}
+    at = [sum(map(len, members[:k])) for k in range(5)]
+    assert got == {"<urn:uuid:1>": ("warcinfo", 15, None), "<urn:uuid:2>": ("response", 10240, None), "<urn:uuid:4>": ("response", 10240, None),
+                   f"{tmp_path}/a.gz@{at[2]}": ("damaged", 0, None), f"{tmp_path}/a.gz@{at[4]}": ("damaged", 0, None)}
+
+
+def test_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, payload binary")
+    assert warc.read(warc.write(pages, str(tmp_path))).count() == 0
+    assert url_rules.judge_urls(pages.select("url", *url_rules.split_url())).count() == 0
+
+
 def test_url_rules(spark):
     cases = {
         "http://x.ORG/a": ("org/", "allow"), "http://www.example.org/es/1?q": ("example.org/es/", "block"),

@@ -124,6 +124,26 @@ def test_tokens_match_the_tokenizer_library(spark):
     assert Counter((r[0], tuple(r[1]), r[2]) for r in bpe.encode(table(spark), path).collect()) == want
 
 
+def test_special_tokens_in_any_case_match_the_tokenizer_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, bpe_ = tokenizers.Tokenizer.from_file(path), bpe.WordBpe(path)
+    parts = ["<|endoftext|>", "<|EndOfText|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|start", "oftext|>", "\u0301", "e\u0301", " ", "Hi", "é", "\n", "'LL", "ß"]
+    draw = np.random.default_rng(5)
+    texts = ["".join(draw.choice(parts, draw.integers(1, 9))) for _ in range(3000)]
+    for text, (ids, decoded, _) in zip(texts, bpe_.lines(texts)):
+        want = known.encode(text, add_special_tokens=False).ids
+        assert (ids, decoded) == (" ".join(map(str, want)), known.decode(want, skip_special_tokens=False)), text
+
+
+def test_clean_documents_stay_whatever_their_ids(spark):
+    rows = [(1, PROSE), (1, OTHER), (None, PROSE), (None, OTHER), (2, None), (3, ""), (None, "a clean text")]
+    benchmark = spark.createDataFrame([(7, PROSE), (8, None)], "item_id long, text string")
+    got = benchmark_leaks.without_leaks(table(spark, rows), benchmark)
+    assert got.columns == table(spark).columns
+    assert counted(got.select("key", "text").collect()) == Counter(r for r in rows if r[1] != PROSE)
+    assert benchmark_leaks.without_leaks(table(spark, rows), benchmark.limit(0)).count() == len(rows)
+
+
 def test_secret_patterns():
     # Made-up values, none of them a real credential.
     text = 'password: secret: abcdefgh1 API_KEY="Zz12345678" AKIA0123456789AB ' + "0f" * 16
@@ -140,6 +160,8 @@ def test_secret_network_finds_keys_that_no_pattern_names(spark):
     odd = f"{key()[:20]}-{key()[:19]}"
     found = secrets.find(table(spark, [(1, f"see {odd} there"), (2, PROSE), (3, None)]), net).collect()
     assert {r["key"]: len(r["spans"]) for r in found} == {1: 1, 2: 0, 3: 0}
+    path = "https/static/images/internationalisation/of/the/boat/house/by/the/lake/" + odd  # the key stands after 64 characters
+    assert [len(r["spans"]) for r in secrets.find(table(spark, [(1, f"see {path} there")]), net).collect()] == [1]
     assert secrets.train(table(spark, [(1, None)])) is None
 
 
