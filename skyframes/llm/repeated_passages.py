@@ -2,23 +2,29 @@
 
 The index is a family of sparse suffix arrays. Each 100-byte window names one suffix inside
 it by content alone (the one with the smallest hash), so equal windows name equal suffixes
-and only about one position in 35 is indexed. A level is the table of these suffixes, in the
-order of their hashes, with a hash of all text that the windows of a suffix cover.
-
-Documents come in batches. A new batch gets its array, which is scanned together with the
-arrays of the existing levels. Where all covered text is the same, all windows repeat. Where
-only the suffix is the same, the windows themselves are compared. Then the batch becomes a
-level, and levels of equal size merge, so there are never more than the logarithm of the
-number of batches. Comparisons go by 64-bit hashes.
+and only about one position in 35 is indexed. A level holds these suffixes in the order of
+their hashes, each with a hash of all text that its windows cover; of equal ones it keeps
+the first.
+
+Documents come in batches, in the order of their keys. A new batch gets its array, which is
+merged with the arrays of the existing levels and scanned once. Where all covered text is
+the same, all windows repeat. Where only the suffix is the same, the windows themselves are
+compared. The same pass writes the batch as a level, together with levels of equal size, so
+there are never more levels than the logarithm of the number of batches.
+
+Suffixes are compared by 128 bits of hash and windows by 96. Repeats inside one piece of
+text are found where they are read, so text that repeats itself endlessly, or a passage
+found everywhere, sends few rows to one place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from skyframes.llm import tables, textbytes
 from skyframes.session import ship_package
@@ -29,7 +35,9 @@ INSIDE = LENGTH - GRAM + 1
 CHUNK = 1 << 23
 BATCHES = 3
 LAST = (1 << 63) - 1
-SUFFIX = "suffix long, cover long, doc long, twin int, start int, windows int"
+PLACE = "doc long, twin int, start int, windows int, known boolean"
+SUFFIX = f"suffix long, cover long, {PLACE}"
+WINDOW = f"window long, check int, {PLACE}"
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -72,6 +80,36 @@ def _chunks(column: pa.Array):
             yield part, np.array([0, len(part)]), i, at - a
 
 
+def _first_rows(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For rows sorted by keys, doc and start: the row where the keys of each row first stand."""
+    new = np.ones(len(doc), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
+
+
+def _batch(keys: list[np.ndarray], doc: np.ndarray, twin: np.ndarray, start: np.ndarray, windows: np.ndarray, schema: str) -> pa.RecordBatch:
+    """Rows for a scan by ``keys``. Rows whose keys stand earlier among them are known to repeat.
+
+    Known rows need not meet others any more, so they get keys of their own and spread evenly;
+    known rows that follow each other in a text become one.
+    """
+    order = np.lexsort((start, doc, *keys[::-1]))
+    first = order[_first_rows([k[order] for k in keys], doc[order], start[order])]
+    known = np.zeros(len(doc), bool)
+    known[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    follows = np.zeros(len(doc), bool)
+    follows[1:] = (known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (twin[1:] == twin[:-1])
+                   & (start[1:] == start[:-1] + windows[:-1]))
+    rows = np.flatnonzero(~follows)
+    windows = np.add.reduceat(windows, rows) if len(rows) else windows
+    doc, twin, start, known = doc[rows], twin[rows], start[rows], known[rows]
+    spread = textbytes.mix(doc.astype(np.uint64) * np.uint64(1 << 32) + start.astype(np.uint64)).view(np.int64)
+    keys = [np.where(known, spread.astype(k.dtype), k[rows]) for k in keys]
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, keys), pa.array(doc), pa.array(twin), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(known)],
+        [f.split()[0] for f in schema.split(", ")])
+
+
 def suffix_array(docs: DataFrame) -> DataFrame:
     """The sparse suffixes of (doc, twin, text)."""
     ship_package(docs.sparkSession)
@@ -82,75 +120,120 @@ def suffix_array(docs: DataFrame) -> DataFrame:
             for raw, offsets, text, place in _chunks(batch.column("text")):
                 suffix, cover, start, count = suffixes(raw, np.repeat(offsets[1:], np.diff(offsets)))
                 own = np.searchsorted(offsets, start, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(suffix.view(np.int64)), pa.array(cover.view(np.int64)), pa.array(doc[own + text]), pa.array(twin[own + text]),
-                     pa.array((start - offsets[own] + place).astype(np.int32)), pa.array(count.astype(np.int32))],
-                    [f.split()[0] for f in SUFFIX.split(", ")])
+                yield _batch([suffix.view(np.int64), cover.view(np.int64)], doc[own + text], twin[own + text],
+                             start - offsets[own] + place, count, SUFFIX)
 
     return docs.select("doc", "twin", "text").mapInArrow(run, SUFFIX)
 
 
+def mark_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """Scan rows in the order of ``keys`` and place: mark as known what has its keys in an earlier place.
+
+    ``shared`` marks rows not known to repeat whose first key also stands in another such row.
+    A scan holds one batch of rows and remembers one row, however many share their keys.
+    """
+    columns = [c for c in rows.columns if c != "known"]
+
+    def run(batches):
+        held, seen = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            values = {c: table.column(c).to_numpy() for c in (*keys, "doc", "start", "known")}
+            doc, start = values["doc"], values["start"]
+            first = _first_rows([values[k] for k in keys], doc, start)
+            known = values["known"] | (doc != doc[first]) | (start != start[first])
+            # The held row is the last one not known to repeat, so it stands for its keys.
+            fresh = np.flatnonzero(~known)
+            shared = np.zeros(len(known), bool)
+            if len(fresh):
+                lead = values[keys[0]][fresh]
+                same = lead[1:] == lead[:-1]
+                shared[fresh[1:]] = same
+                shared[fresh[:-1]] |= same
+                shared[fresh[0]] |= seen
+            last = int(fresh[-1]) if len(fresh) else None
+            out = table.select(columns).append_column("known", pa.array(known)).append_column("shared", pa.array(shared))
+            if last is None:
+                yield from out.to_batches()
+                continue
+            held, seen = table.slice(last, 1).to_batches()[0], bool(shared[last])
+            yield from pa.concat_tables([out.slice(0, last), out.slice(last + 1)]).to_batches()
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([*(held.column(c) for c in (*columns, "known")), pa.array([seen])], schema=out.schema)
+
+    types = [f"{c} {dict(rows.dtypes)[c]}" for c in columns]
+    return rows.repartition(keys[0]).sortWithinPartitions(*keys, "doc", "start").mapInArrow(
+        run, ", ".join([*types, "known boolean", "shared boolean"]))
+
+
 class SuffixIndex:
     """Levels of suffix arrays whose sizes (in batches) are different powers of two."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
-
-    def scan(self, batch: DataFrame) -> DataFrame:
-        """Suffixes of the batch whose windows all repeat (``certain``), and all suffixes to compare window by window."""
-        rows = batch.withColumn("new", F.lit(True))
-        for _, level in self.levels:
-            rows = rows.unionByName(level.withColumn("new", F.lit(False)))
-        same = Window.partitionBy("suffix")
-        ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy("suffix", "cover").orderBy("doc", "start"))).withColumn(
-            "several", F.min("cover").over(same) != F.max("cover").over(same)).withColumn("any_new", F.max("new").over(same))
-        return ranked.where("rank > 1 and new or rank = 1 and several and any_new").select(
-            "doc", "twin", "start", "windows", (F.col("rank") > 1).alias("certain"))
-
-    def add(self, batch: DataFrame) -> None:
-        """Make the batch (a stored suffix array) a level, merging levels of equal size."""
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            old = self.levels.pop()[1]
-            merged = order(batch.unionByName(old))
-            tables.discard(batch)
-            tables.discard(old)
-            batch, size = merged, 2 * size
-        self.levels.append((size, batch))
+        self.files: list[DataFrame] = []
+
+    def scan(self, batch: DataFrame, merging: int = 0) -> DataFrame:
+        """The batch and all levels in the order of their suffixes, with repeats marked.
+
+        ``merges`` marks the rows of the batch and of the newest ``merging`` levels.
+        """
+        rows = batch.withColumn("merges", F.lit(True))
+        for i, (_, level) in enumerate(reversed(self.levels)):
+            rows = rows.unionByName(level.withColumn("merges", F.lit(i < merging)))
+        return mark_repeats(rows, "suffix", "cover")
+
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Make the batch a level, merged with levels of equal size; returns its repeats.
+
+        Its documents come after those of all earlier batches.
+        """
+        size, merging = 1, 0
+        while merging < len(self.levels) and self.levels[-1 - merging][0] == size:
+            size, merging = 2 * size, merging + 1
+        scanned = tables.stored(self.scan(batch, merging).where("known or merges").drop("shared", "merges"), "suffixes")
+        for _ in range(merging):
+            tables.discard(self.files.pop())
+            self.levels.pop()
+        self.levels.append((size, scanned.where("not known")))
+        self.files.append(scanned)
+        return tables.stored(scanned.where("known").select("doc", "twin", "start", "windows"), "repeats")
 
     def close(self) -> None:
         """Remove all levels."""
-        while self.levels:
-            tables.discard(self.levels.pop()[1])
-
-
-def order(suffixes: DataFrame) -> DataFrame:
-    """Store suffixes in the order of their hashes, as a level holds them."""
-    return tables.stored(suffixes.repartition("suffix").sortWithinPartitions("suffix", "cover"), "suffixes")
+        self.levels.clear()
+        while self.files:
+            tables.discard(self.files.pop())
 
 
 def _compare_windows(docs: DataFrame, unsure: DataFrame) -> DataFrame:
-    """Windows (doc, twin, start) that also stand earlier, among those of the suffixes in ``unsure``."""
-    lists = unsure.groupBy("doc", "twin").agg(F.array_sort(F.collect_set(F.struct("start", "windows"))).alias("runs"))
+    """Windows (doc, twin, start, windows) that also stand earlier, among those of the suffixes in ``unsure``."""
+    lists = unsure.groupBy("doc", "twin").agg(F.array_sort(F.collect_set(F.struct("start", "windows", "suffix"))).alias("runs"))
 
     def run(batches):
         for batch in textbytes.pieces(batches):
-            for doc, twin, text, runs in zip(*(batch.column(c) for c in ("doc", "twin", "text", "runs"))):
-                raw = np.frombuffer(text.as_buffer(), np.uint8)
-                start = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs.as_py()])
-                for at in range(0, int(start[-1]) + 1, CHUNK):
-                    own = start[(start >= at) & (start < at + CHUNK)]
-                    sums = textbytes.span_sums(textbytes.BYTE_CODES[raw[at:at + CHUNK + LENGTH]])
-                    found = textbytes.hashes_from(sums, own - at, own - at + LENGTH)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(own), doc.as_py())),
-                         pa.array(np.full(len(own), twin.as_py(), np.int32)), pa.array(own.astype(np.int32))],
-                        ["window", "doc", "twin", "start"])
-
-    hashed = docs.join(lists, ["doc", "twin"]).select("doc", "twin", "text", "runs").mapInArrow(
-        run, "window long, doc long, twin int, start int")
-    earlier = F.rank().over(Window.partitionBy("window").orderBy("doc", "start"))
-    return hashed.withColumn("rank", earlier).where("rank > 1").select("doc", "twin", "start", F.lit(1).alias("windows"))
+            raw, offsets = textbytes.utf8(batch.column("text"))
+            doc, twin = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "twin"))
+            lists = batch.column("runs")
+            start, windows, suffix = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            text = np.repeat(np.arange(len(doc)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            # One entry for each window: its text, its place in the piece and the suffix that it names.
+            run_ends = np.cumsum(windows)
+            at = np.arange(run_ends[-1]) + np.repeat(offsets[text] + start - (run_ends - windows), windows)
+            text, check = np.repeat(text, windows), np.repeat(suffix.astype(np.int32), windows)
+            for low in range(0, len(raw), CHUNK):
+                own = slice(*np.searchsorted(at, [low, low + CHUNK]))
+                if own.start == own.stop:
+                    continue
+                sums = textbytes.span_sums(textbytes.BYTE_CODES[raw[low:low + CHUNK + LENGTH]])
+                found = textbytes.hashes_from(sums, at[own] - low, at[own] - low + LENGTH).view(np.int64)
+                yield _batch([found, check[own]], doc[text[own]], twin[text[own]], at[own] - offsets[text[own]],
+                             np.ones(len(found), np.int64), WINDOW)
+
+    hashed = docs.join(lists, ["doc", "twin"]).select("doc", "twin", "text", "runs").mapInArrow(run, WINDOW)
+    return mark_repeats(hashed, "window", "check").where("known").select("doc", "twin", "start", "windows")
 
 
 def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -158,18 +241,15 @@ def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     cuts = docs.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 10_000).alias("at")).first()["at"] or []
     cuts = sorted({c for c in cuts if c is not None})
     index, found = SuffixIndex(), []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        part = docs.where((F.lit(True) if low is None else F.col("doc") > low) & (F.lit(True) if high is None else F.col("doc") <= high))
-        array = suffix_array(part) if high is None else order(suffix_array(part))
-        found.append(tables.stored(index.scan(array), "repeats"))
-        if high is not None:
-            index.add(array)
+    for low, high in zip([None, *cuts], cuts):
+        found.append(index.add(suffix_array(docs.where((F.lit(True) if low is None else F.col("doc") > low) & (F.col("doc") <= high)))))
+    # Nothing follows the last batch, so it needs no level. Its scan meets the first place of every suffix.
+    rest = suffix_array(docs.where(F.col("doc") > cuts[-1]) if cuts else docs)
+    last = tables.stored(index.scan(rest).where("known or shared").drop("cover", "merges", "shared"), "repeats")
     index.close()
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    unsure = every.where("not certain").drop("certain").distinct()
-    return every.where("certain").drop("certain").unionByName(tables.stored(_compare_windows(docs, unsure), "repeated-windows"))
+    places = ["doc", "twin", "start", "windows"]
+    found += [last.where("known").select(places), tables.stored(_compare_windows(docs, last.where("not known")), "repeated-windows")]
+    return reduce(DataFrame.unionByName, found)
 
 
 def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
