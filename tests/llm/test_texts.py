@@ -106,6 +106,28 @@ def test_repeated_passages(spark, batches):
     assert Counter((r[0], bytes(r[1]), *r[2:]) for r in got) == want
 
 
+def test_repeats_across_arrow_batches(spark):
+    """Keys whose rows fill many batches of a scan, with ties, and a first key that several second keys share."""
+    rng = np.random.default_rng(5)
+    rows = sorted({(int(a), int(b), int(d), 0, int(p), 1, False) for a, b, d, p in zip(
+        rng.integers(0, 9, 300) ** 2 % 7, rng.integers(0, 3, 300) // 2, rng.integers(0, 40, 300), rng.integers(0, 4, 300))})
+    rows += [(100, 5, 1, twin, 0, 1, False) for twin in range(7)] + [(200, 1, 1, 0, 0, 1, False)]
+    first = {}
+    for a, b, doc, _, start, *_ in rows:
+        first[a, b] = min(first.get((a, b), (doc, start)), (doc, start))
+    fresh = Counter(r[0] for r in rows if first[r[:2]] == (r[2], r[4]))
+    want = Counter((*r[:6], first[r[:2]] != (r[2], r[4]), first[r[:2]] == (r[2], r[4]) and fresh[r[0]] > 1) for r in rows)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        repeated_passages.ship_package(spark)
+        got = repeated_passages.mark_repeats(spark.createDataFrame(rows, repeated_passages.SUFFIX), "suffix", "cover").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert counted(got) == want
+
+
 def test_benchmark_passages(spark):
     changed = PROSE.replace("rotors", "motors").upper()
     docs = table(spark, [(1, "Before. " + PROSE + " After."), (2, changed), (3, PROSE[:90]), (4, OTHER), (5, None), (6, "")])
