@@ -8,8 +8,9 @@ the first.
 
 Documents come in batches, in the order of their keys. A new batch gets its array, which is
 merged with the arrays of the existing levels and scanned once. Where all covered text is
-the same, all windows repeat. Where only the suffix is the same, the windows themselves are
-compared. The same pass writes the batch as a level, together with levels of equal size, so
+the same, all windows repeat. Where only the suffix is the same, its windows are compared
+in groups by their distance to it: the windows of a group share 83 bytes, and only where
+these stand elsewhere too does each window get a row of its own. The same pass writes the batch as a level, together with levels of equal size, so
 there are never more levels than the logarithm of the number of batches.
 
 Suffixes are compared by 128 bits of hash and windows by 96. Repeats inside one piece of
@@ -38,6 +39,8 @@ LAST = (1 << 63) - 1
 PLACE = "doc long, twin int, start int, windows int, known boolean"
 SUFFIX = f"suffix long, cover long, {PLACE}"
 WINDOW = f"window long, check int, {PLACE}"
+GROUP = 18
+GROUPED = f"core long, cover long, {PLACE}, hashes binary"
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -87,11 +90,12 @@ def _first_rows(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> n
     return np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
 
 
-def _batch(keys: list[np.ndarray], doc: np.ndarray, twin: np.ndarray, start: np.ndarray, windows: np.ndarray, schema: str) -> pa.RecordBatch:
+def _batch(keys: list[np.ndarray], doc: np.ndarray, twin: np.ndarray, start: np.ndarray, windows: np.ndarray, schema: str,
+           hashes: pa.Array | None = None) -> pa.RecordBatch:
     """Rows for a scan by ``keys``. Rows whose keys stand earlier among them are known to repeat.
 
     Known rows need not meet others any more, so they get keys of their own and spread evenly;
-    known rows that follow each other in a text become one.
+    known rows that follow each other in a text become one. ``hashes`` stay with the other rows.
     """
     order = np.lexsort((start, doc, *keys[::-1]))
     first = order[_first_rows([k[order] for k in keys], doc[order], start[order])]
@@ -105,8 +109,9 @@ def _batch(keys: list[np.ndarray], doc: np.ndarray, twin: np.ndarray, start: np.
     doc, twin, start, known = doc[rows], twin[rows], start[rows], known[rows]
     spread = textbytes.mix(doc.astype(np.uint64) * np.uint64(1 << 32) + start.astype(np.uint64)).view(np.int64)
     keys = [np.where(known, spread.astype(k.dtype), k[rows]) for k in keys]
+    more = [] if hashes is None else [hashes.take(pa.array(rows, mask=known))]
     return pa.RecordBatch.from_arrays(
-        [*map(pa.array, keys), pa.array(doc), pa.array(twin), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(known)],
+        [*map(pa.array, keys), pa.array(doc), pa.array(twin), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(known), *more],
         [f.split()[0] for f in schema.split(", ")])
 
 
@@ -208,8 +213,19 @@ class SuffixIndex:
             tables.discard(self.files.pop())
 
 
-def _compare_windows(docs: DataFrame, unsure: DataFrame) -> DataFrame:
-    """Windows (doc, twin, start, windows) that also stand earlier, among those of the suffixes in ``unsure``."""
+def _named(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, windows: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Where the suffix stands that each run of windows names: its first place inside all of them."""
+    named = start + windows - 1
+    left = np.arange(len(start))
+    while len(left):
+        at = named[left]
+        left = left[(textbytes.hashes_from(sums, at, at + GRAM) != suffix[left]) & (at < start[left] + LENGTH - GRAM)]
+        named[left] += 1
+    return named
+
+
+def _window_groups(docs: DataFrame, unsure: DataFrame) -> DataFrame:
+    """The windows of the suffixes in ``unsure`` in groups, with the hash of what each group shares and of every window."""
     lists = unsure.groupBy("doc", "twin").agg(F.array_sort(F.collect_set(F.struct("start", "windows", "suffix"))).alias("runs"))
 
     def run(batches):
@@ -219,21 +235,52 @@ def _compare_windows(docs: DataFrame, unsure: DataFrame) -> DataFrame:
             lists = batch.column("runs")
             start, windows, suffix = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
             text = np.repeat(np.arange(len(doc)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            # One entry for each window: its text, its place in the piece and the suffix that it names.
-            run_ends = np.cumsum(windows)
-            at = np.arange(run_ends[-1]) + np.repeat(offsets[text] + start - (run_ends - windows), windows)
-            text, check = np.repeat(text, windows), np.repeat(suffix.astype(np.int32), windows)
+            start = start + offsets[text]
             for low in range(0, len(raw), CHUNK):
-                own = slice(*np.searchsorted(at, [low, low + CHUNK]))
+                own = slice(*np.searchsorted(start, [low, low + CHUNK]))
                 if own.start == own.stop:
                     continue
-                sums = textbytes.span_sums(textbytes.BYTE_CODES[raw[low:low + CHUNK + LENGTH]])
-                found = textbytes.hashes_from(sums, at[own] - low, at[own] - low + LENGTH).view(np.int64)
-                yield _batch([found, check[own]], doc[text[own]], twin[text[own]], at[own] - offsets[text[own]],
-                             np.ones(len(found), np.int64), WINDOW)
+                sums = textbytes.span_sums(textbytes.BYTE_CODES[raw[low:low + CHUNK + 2 * LENGTH]])
+                first, count = start[own] - low, windows[own].astype(np.int64)
+                named = _named(sums, first, count, suffix[own].view(np.uint64))
+                # One entry for each window: its run, its place and its group by the distance to the suffix.
+                which = np.repeat(np.arange(len(first)), count)
+                at = np.arange(len(which)) + np.repeat(first - np.cumsum(count) + count, count)
+                group = (named[which] - at) // GROUP
+                heads = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (group[1:] != group[:-1])])
+                size = np.diff(np.r_[heads, len(which)])
+                found = textbytes.hashes_from(sums, at, at + LENGTH)
+                near, begin, of = named[which[heads]] - group[heads] * GROUP, at[heads], text[own][which[heads]]
+                core = textbytes.hashes_from(sums, near, near + LENGTH - GROUP + 1)
+                cover = textbytes.mix(textbytes.hashes_from(sums, begin, begin + size + LENGTH - 1) + (near - begin).astype(np.uint64))
+                hashes = pa.Array.from_buffers(pa.binary(), len(heads), [
+                    None, pa.py_buffer((np.r_[heads, len(which)] * 8).astype(np.int32)), pa.py_buffer(found)])
+                yield _batch([core.view(np.int64), cover.view(np.int64)], doc[of], twin[of], begin + low - offsets[of], size, GROUPED, hashes)
+
+    return docs.join(lists, ["doc", "twin"]).select("doc", "twin", "text", "runs").mapInArrow(run, GROUPED)
+
+
+def _single_windows(groups: DataFrame) -> DataFrame:
+    """A row for each window of the groups."""
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            core, doc, twin, start, windows = (batch.column(c).to_numpy() for c in ("core", "doc", "twin", "start", "windows"))
+            which = np.repeat(np.arange(len(doc)), windows)
+            at = np.arange(len(which)) + np.repeat(start - np.cumsum(windows) + windows, windows)
+            found = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+            yield _batch([found, core[which].astype(np.int32)], doc[which], twin[which], at, np.ones(len(which), np.int64), WINDOW)
+
+    return groups.mapInArrow(run, WINDOW)
+
 
-    hashed = docs.join(lists, ["doc", "twin"]).select("doc", "twin", "text", "runs").mapInArrow(run, WINDOW)
-    return mark_repeats(hashed, "window", "check").where("known").select("doc", "twin", "start", "windows")
+def _compare_windows(docs: DataFrame, unsure: DataFrame) -> list[DataFrame]:
+    """Windows (doc, twin, start, windows) that also stand earlier, among those of the suffixes in ``unsure``."""
+    places = ["doc", "twin", "start", "windows"]
+    groups = tables.stored(mark_repeats(_window_groups(docs, unsure), "core", "cover").where("known or shared").drop("cover", "shared"), "window-groups")
+    single = mark_repeats(_single_windows(groups.where("not known")), "window", "check")
+    return [groups.where("known").select(places), tables.stored(single.where("known").select(places), "repeated-windows")]
 
 
 def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -248,7 +295,7 @@ def repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     last = tables.stored(index.scan(rest).where("known or shared").drop("cover", "merges", "shared"), "repeats")
     index.close()
     places = ["doc", "twin", "start", "windows"]
-    found += [last.where("known").select(places), tables.stored(_compare_windows(docs, last.where("not known")), "repeated-windows")]
+    found += [last.where("known").select(places), *_compare_windows(docs, last.where("not known"))]
     return reduce(DataFrame.unionByName, found)
 
 

@@ -106,6 +106,19 @@ def test_repeated_passages(spark, batches):
     assert Counter((r[0], bytes(r[1]), *r[2:]) for r in got) == want
 
 
+def test_a_shared_phrase_needs_no_row_for_each_window(spark):
+    """A phrase in many different surroundings: none of the windows around it repeats."""
+    draw = np.random.default_rng(2)
+    noise = lambda: "".join(map(chr, draw.integers(97, 123, 120)))
+    phrase = "a phrase of fifty letters that stands in every text"
+    docs = spark.createDataFrame([(i, 0, noise() + phrase + noise()) for i in range(40)], "doc long, twin int, text string")
+    marked = repeated_passages.mark_repeats(repeated_passages.suffix_array(docs), "suffix", "cover").where("shared")
+    assert marked.agg({"windows": "sum"}).first()[0] > 40
+    groups = repeated_passages._window_groups(docs, marked.select("doc", "twin", "start", "windows", "suffix"))
+    assert groups.agg({"windows": "sum"}).first()[0] == marked.agg({"windows": "sum"}).first()[0]
+    assert repeated_passages.mark_repeats(groups, "core", "cover").where("known or shared").count() == 0
+
+
 def test_repeats_across_arrow_batches(spark):
     """Keys whose rows fill many batches of a scan, with ties, and a first key that several second keys share."""
     rng = np.random.default_rng(5)
