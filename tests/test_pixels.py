@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
-from skyframes.pixels import extra, kernels, png
+from skyframes.operators import frame_ops
+from skyframes.operators.assets import AssetLibrary
+from skyframes.pixels import extra, kernels, png, weather
+from skyframes.pixels.resize import resize_bilinear
 from skyframes.plans import pixels
 from tests.helpers import data_root, duck, rows_of_spark
 
@@ -193,3 +196,24 @@ def test_rain_from_masks_layers(spark):
     assert all(r["coverage"] > 0 for r in rows)
     high = pixels.rain_from_masks(spark, data_root("sf0.001"), "high").collect()
     assert sum(r["coverage"] for r in high) > sum(r["coverage"] for r in rows)
+
+
+def test_weather_layers_match_the_whole_canvas(monkeypatch):
+    """Layers worked out only where the frame reads them are those of a full-size frame, resized."""
+    canvas = (300, 420)
+    for layer in (weather.rain_layer, weather.snow_layer):
+        whole = layer(np.random.default_rng(7), *canvas, canvas)
+        calls = []
+        monkeypatch.setattr(kernels, "levels", lambda img, *a, levels=kernels.levels: calls.append(img.size) or levels(img, *a))
+        part = layer(np.random.default_rng(7), 21, 40, canvas)
+        monkeypatch.undo()
+        assert np.array_equal(part, np.clip(resize_bilinear(whole, 21, 40), 0, 255).astype(np.uint8))
+        assert max(calls) <= 4 * 21 * 40
+
+
+def test_blurred_zoom_matches_the_separate_steps():
+    img = np.random.default_rng(8).integers(0, 256, (90, 130)).astype(np.uint8)
+    line = kernels.line_kernel(9, 70)
+    blurred = np.clip(kernels.convolve2d(img, line, np.float32), 0, 255).astype(np.uint8)
+    for r in (1.0, 1.3, 3.5):
+        assert np.array_equal(kernels.zoom(img, r, line), kernels.zoom(blurred, r))
