@@ -198,6 +198,14 @@ def test_rain_from_masks_layers(spark):
     assert sum(r["coverage"] for r in high) > sum(r["coverage"] for r in rows)
 
 
+def test_enlarged_images_take_half_the_space():
+    small = np.random.default_rng(3).integers(0, 256, (21, 40, 3)).astype(np.uint8)
+    for img in (resize_bilinear(small, 672, 1280).astype(np.uint8), small, small[:1], small[:, :, :1]):
+        assert np.array_equal(png.decode(png.encode(img, smooth=True)), img)
+    img = resize_bilinear(small, 672, 1280).astype(np.uint8)
+    assert len(png.encode(img, smooth=True)) < 0.6 * len(png.encode(img))
+
+
 def test_weather_layers_match_the_whole_canvas(monkeypatch):
     """Layers worked out only where the frame reads them are those of a full-size frame, resized."""
     canvas = (300, 420)
