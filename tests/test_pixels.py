@@ -219,6 +219,27 @@ def test_weather_layers_match_the_whole_canvas(monkeypatch):
         assert max(calls) <= 4 * 21 * 40
 
 
+def test_noise_is_drawn_only_where_the_zoom_reads():
+    for r in (1.0, 2.5, 6.0):
+        window = kernels.zoom_window(300, 420, r, 4)
+        noise = kernels.noise_layer(np.random.default_rng(9), 300, 420, 0.4, 0.3, window)
+        outside = noise.copy()
+        outside[window] = 0
+        assert not outside.any() and abs((noise[window] > 0).mean() - 0.15) < 0.02
+        other, (rows, columns) = noise.copy(), window
+        other[:rows.start], other[rows.stop:], other[:, :columns.start], other[:, columns.stop:] = 9, 9, 9, 9
+        line = kernels.line_kernel(9, 70)
+        assert np.array_equal(kernels.zoom(noise, r, line), kernels.zoom(other, r, line))
+
+
+def test_fast_filters_match_the_plain_ones():
+    img = np.random.default_rng(10).integers(0, 256, (75, 140)).astype(np.uint8)
+    blurred = kernels.gaussian_blur(img)
+    assert np.all(np.abs(kernels.blur_bytes(img) - np.floor(blurred)) <= (np.abs(blurred - np.rint(blurred)) < 1e-3))
+    k = kernels.gaussian_kernel(161, 20)
+    assert np.allclose(kernels.smooth(img / 255, k), kernels.convolve_separable(img / 255, k, k), atol=1e-5)
+
+
 def test_blurred_zoom_matches_the_separate_steps():
     img = np.random.default_rng(8).integers(0, 256, (90, 130)).astype(np.uint8)
     line = kernels.line_kernel(9, 70)
