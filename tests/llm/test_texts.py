@@ -205,3 +205,19 @@ def test_secret_network_finds_keys_that_no_pattern_names(spark):
     lambda d: secrets.find(d, None)])
 def test_empty_tables(spark, run):
     assert run(table(spark).limit(0)).count() == 0
+
+
+def test_secret_network_learns_from_every_run(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    some = lambda chars: "".join(draw.choice(list(chars), 40))
+    # Made-up keys and words.
+    rows = [(i, f"token = {some('0123456789abcdef')} and {some('aAzZ')}") for i in range(2500)]
+    used = {}
+    for name in ("_fit", "_threshold"):
+        monkeypatch.setattr(secrets, name, lambda examples, how, name=name, step=getattr(secrets, name): (
+            used.update({(name, r["label"]): r["count"] for r in examples.groupBy("label").count().collect()}) or step(examples, how)))
+    monkeypatch.setattr(secrets, "PART_ROWS", 4000)  # three tasks learn
+    net = secrets.train(table(spark, rows))
+    assert [used["_fit", label] + used["_threshold", label] for label in (0, 1)] == [5000, 5000]
+    found = secrets.find(table(spark, [(1, "see 0a1b2c3d4e5f60718293-a4b5c6d7e8f9a0b1c2d there"), (2, PROSE)]), net).collect()
+    assert {r["key"]: len(r["spans"]) for r in found} == {1: 1, 2: 0}
